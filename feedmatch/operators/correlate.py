@@ -90,10 +90,6 @@ def _bucketed(df: DataFrame, time_col: str, unit: str) -> DataFrame:
     return df.where(F.col(time_col).isNotNull()).withColumn(BUCKET, time_bucket(F.col(time_col), unit))
 
 
-def _renamed_right(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(*[F.col(c).alias(RIGHT + c) for c in cols], BUCKET)
-
-
 def expand_copies(df: DataFrame, left_copies: str = "_lc", right_copies: str = "_rc") -> DataFrame:
     """One row per pair of input rows: a pair of collapsed rows repeats lc * rc times."""
     once = df.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col(left_copies))))
@@ -104,14 +100,16 @@ def expand_copies(df: DataFrame, left_copies: str = "_lc", right_copies: str = "
 def bucket_pairs(left: DataFrame, right: DataFrame, left_cols: list[str], right_cols: list[str],
                  time_col: str = "event_time", unit: str = BUCKET_UNIT,
                  pairs_per_tile: int = PAIRS_PER_TILE, rows_per_side: int = ROWS_PER_TILE_SIDE,
-                 ) -> DataFrame:
+                 copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Collapsed same-bucket pairs, before copy expansion.
 
     Left columns keep their names, right ones get the ``r_`` prefix; ``_lc``
     and ``_rc`` are the copy counts. ``time_col`` must be among both column lists.
     """
-    lk = collapse_copies(_bucketed(left.select(*left_cols), time_col, unit), left_cols + [BUCKET])
-    rk = collapse_copies(_bucketed(right.select(*right_cols), time_col, unit), right_cols + [BUCKET])
+    lk = collapse_copies(_bucketed(left.select(*left_cols), time_col, unit), left_cols + [BUCKET],
+                         copies_per_chunk)
+    rk = collapse_copies(_bucketed(right.select(*right_cols), time_col, unit), right_cols + [BUCKET],
+                         copies_per_chunk)
     lt, rt = _place(lk, rk, left_cols, right_cols, pairs_per_tile, rows_per_side)
     rt = rt.select(*[F.col(c).alias(RIGHT + c) for c in right_cols], BUCKET, "_g", "_h",
                    F.col("_copies").alias("_rc"))
@@ -140,15 +138,17 @@ EDIT_SIDE = EDIT_GOLD_COLUMNS + ["event_time", "embedding"]
 def scored_pairs(news: DataFrame, edits: DataFrame, threshold: float = SIMILARITY_THRESHOLD,
                  unit: str = BUCKET_UNIT, method: str = "matrix",
                  pairs_per_tile: int = PAIRS_PER_TILE, rows_per_side: int = ROWS_PER_TILE_SIDE,
-                 ) -> DataFrame:
+                 copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Collapsed same-hour pairs scoring strictly above ``threshold``.
 
     Columns: the news side (gold news fields, event_time), the edit side with
     the ``r_`` prefix (title, user, wiki, event_time), cosine_sim,
     time_bucket and the copy counts ``_lc`` and ``_rc``.
     """
-    lk = collapse_copies(_bucketed(news.select(*NEWS_SIDE), "event_time", unit), NEWS_SIDE + [BUCKET])
-    rk = collapse_copies(_bucketed(edits.select(*EDIT_SIDE), "event_time", unit), EDIT_SIDE + [BUCKET])
+    lk = collapse_copies(_bucketed(news.select(*NEWS_SIDE), "event_time", unit), NEWS_SIDE + [BUCKET],
+                         copies_per_chunk)
+    rk = collapse_copies(_bucketed(edits.select(*EDIT_SIDE), "event_time", unit), EDIT_SIDE + [BUCKET],
+                         copies_per_chunk)
     hash_left = NEWS_GOLD_COLUMNS + ["event_time"]
     hash_right = EDIT_GOLD_COLUMNS + ["event_time"]
     lt, rt = _place(lk, rk, hash_left, hash_right, pairs_per_tile, rows_per_side)
