@@ -32,14 +32,18 @@ META_KEYS = ["uri", "id", "dt", "stream"]
 
 
 def decode_frames(frames: DataFrame, frame_col: str = "frame",
-                  keep: tuple[str, ...] = ("frame_no",)) -> DataFrame:
-    """One row per frame carrying data: ``keep`` columns, event, id, data."""
+                  keep: tuple[str, ...] = ("frame_no",), drop_empty: bool = True) -> DataFrame:
+    """One row per frame carrying data: ``keep`` columns, event, id, data.
+
+    With ``drop_empty=False`` frames without data (comments, heartbeats) stay,
+    with a NULL ``data``; a stream can then let them advance its watermark.
+    """
     lines = sse.frame_lines(F.col(frame_col))
     decoded = frames.select(*keep, computed_once(lines.alias("_lines")))
     decoded = decoded.select(*keep, sse.frame_event(F.col("_lines")).alias("event"),
                              sse.frame_id(F.col("_lines")).alias("id"),
                              sse.frame_data(F.col("_lines")).alias("data"))
-    return decoded.where(F.col("data").isNotNull())
+    return decoded.where(F.col("data").isNotNull()) if drop_empty else decoded
 
 
 def message_filter(decoded: DataFrame) -> DataFrame:

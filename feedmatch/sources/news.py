@@ -92,7 +92,7 @@ def read_landed_text(spark: SparkSession, path: str, glob: str = "*.{csv,CSV}")
     whole by one task; export files are small (one 15-minute batch each), and
     ``wholetext`` keeps them unsplit.
     """
-    files = (spark.read.option("pathGlobFilter", glob)
+    files = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
              .text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value"))
     return explode_file_lines(files, "value")
 
