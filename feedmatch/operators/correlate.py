@@ -38,6 +38,7 @@ from feedmatch.functions.vectors import (
     cosine_from_parts, passes_threshold, vector_dot, vector_norm,
 )
 from feedmatch.schemas import EDIT_GOLD_COLUMNS, GOLD, NEWS_GOLD_COLUMNS
+from feedmatch.session import materialize, ship_code
 
 BUCKET = "time_bucket"
 RIGHT = "r_"
@@ -149,6 +150,10 @@ def scored_pairs(news: DataFrame, edits: DataFrame, threshold: float = SIMILARIT
                          copies_per_chunk)
     rk = collapse_copies(_bucketed(edits.select(*EDIT_SIDE), "event_time", unit), EDIT_SIDE + [BUCKET],
                          copies_per_chunk)
+    # Both sides feed the tile grid and the tiles; written once, the
+    # embedding stages upstream run once instead of once per use.
+    lk = materialize(lk, "correlate_news_side")
+    rk = materialize(rk, "correlate_edit_side")
     hash_left = NEWS_GOLD_COLUMNS + ["event_time"]
     hash_right = EDIT_GOLD_COLUMNS + ["event_time"]
     lt, rt = _place(lk, rk, hash_left, hash_right, pairs_per_tile, rows_per_side)
@@ -230,6 +235,7 @@ def score_tile(left, right, threshold: float, left_vec: str, right_vec: str):
 
 
 def _score_matrix(lt: DataFrame, rt: DataFrame, threshold: float) -> DataFrame:
+    ship_code(lt.sparkSession)
     schema = _scored_schema(lt, rt)
     left_out = NEWS_GOLD_COLUMNS + ["event_time", BUCKET, "_lc"]
     right_out = [RIGHT + c for c in EDIT_GOLD_COLUMNS + ["event_time"]] + ["_rc"]

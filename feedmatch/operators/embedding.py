@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from feedmatch.config import EMBEDDING_DIM
 from feedmatch.functions.hashing import HashingEncoder, scatter_codes, token_codes
 from feedmatch.schemas import VECTOR
+from feedmatch.session import ship_code
 
 _LOADED: dict[str, object] = {}
 
@@ -53,6 +54,7 @@ def _with_column(batch: pa.RecordBatch, drop: str, name: str, values: pa.Array)
 def embed_text(df: DataFrame, text_col: str, out_col: str = "embedding", encoder=None,
                error_col: str | None = None) -> DataFrame:
     """Append ``out_col`` (``array<float>``) embedding ``text_col`` of each row."""
+    ship_code(df.sparkSession)
     if encoder is None:
         encoder = HashingEncoder(EMBEDDING_DIM)
     if isinstance(encoder, HashingEncoder) and error_col is None:

@@ -76,19 +76,18 @@ def confusion_by_threshold(scored: DataFrame, thresholds: Sequence[float], wiki:
     k = F.when(_eligible(wiki), F.size(F.filter(arr, lambda t: F.col("cosine_sim") > t))).otherwise(0)
     judged = scored.where(F.col("related").isNotNull())
     hist = judged.groupBy(F.col("related").alias("_rel"), k.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    totals = hist.groupBy().agg(F.sum(F.when(F.col("_rel"), F.col("_n"))).alias("_pos"),
-                                F.sum(F.when(~F.col("_rel"), F.col("_n"))).alias("_neg"))
-    per_t = (hist.where(F.col("_k") > 0)
-             .select("_rel", "_n", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("_i"))
-             .groupBy("_i").agg(F.sum(F.when(F.col("_rel"), F.col("_n"))).alias("_tp"),
-                                F.sum(F.when(~F.col("_rel"), F.col("_n"))).alias("_fp")))
+    # Every histogram row adds to every threshold: to the totals always, and
+    # to tp/fp for the thresholds it clears. One pass, no second use of hist.
+    per_t = hist.select("_rel", "_k", "_n", F.explode(F.sequence(F.lit(0), F.lit(len(ts) - 1))).alias("_i"))
+    rel, cleared = F.col("_rel"), F.col("_i") < F.col("_k")
+    per_t = per_t.groupBy("_i").agg(
+        F.sum(F.when(rel & cleared, F.col("_n")).otherwise(0)).alias("_tp"),
+        F.sum(F.when(~rel & cleared, F.col("_n")).otherwise(0)).alias("_fp"),
+        F.sum(F.when(rel, F.col("_n")).otherwise(0)).alias("_pos"),
+        F.sum(F.when(~rel, F.col("_n")).otherwise(0)).alias("_neg"))
     spark = scored.sparkSession
     spine = spark.range(len(ts)).select(F.col("id").cast("int").alias("_i"))
-    # totals is one aggregate row; it is attached to every threshold through a
-    # shared constant key rather than a cartesian product.
-    spine = spine.withColumn("_one", F.lit(1))
-    totals = totals.withColumn("_one", F.lit(1))
-    out = spine.join(per_t, "_i", "left").join(totals, "_one", "left")
+    out = spine.join(per_t, "_i", "left")
     tp = F.coalesce(F.col("_tp"), F.lit(0)).cast("long")
     fp = F.coalesce(F.col("_fp"), F.lit(0)).cast("long")
     pos = F.coalesce(F.col("_pos"), F.lit(0)).cast("long")

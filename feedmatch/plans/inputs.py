@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmatch.operators.silver import edit_silver, news_silver
-from feedmatch.session import ensure_utc
+from feedmatch.session import ensure_utc, ship_code
 from feedmatch.sources.edits import frames_to_classified
 from feedmatch.sources.news import news_bronze
 from feedmatch.sources.tables import read_input
@@ -13,6 +13,7 @@ from feedmatch.sources.tables import read_input
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     ensure_utc(spark)
+    ship_code(spark)
     return read_input(spark, folder, name)
 
 

@@ -7,9 +7,14 @@ folder (``spark.checkpoint.dir``); jobs never pick a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
+import io
+import os
+import tempfile
 import uuid
+import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -56,3 +61,56 @@ def shared_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job; runs never overwrite each other."""
     return f"{shared_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def _package_zip() -> tuple[bytes, str]:
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in sorted(files):
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("feedmatch", os.path.relpath(full, root)))
+    data = buf.getvalue()
+    return data, hashlib.sha1(data).hexdigest()[:16]
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Python stages (embedding, tile scoring, archive unpacking) run functions
+    of this package on executors. Unless the package is installed there, a
+    zip of it is written under the shared folder and added with
+    ``addPyFile``, once per application.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    data, digest = _package_zip()
+    root = shared_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local:
+        folder = tempfile.mkdtemp(prefix="feedmatch-code-")
+    else:
+        folder = os.path.join(local, "_code")
+        os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, f"feedmatch-{digest}.zip")
+    if not os.path.exists(path):
+        with open(path, "wb") as fh:
+            fh.write(data)
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared root and return
+    it read back: later uses scan the files instead of recomputing the
+    lineage, and a lost executor costs a file re-read, not a recomputation."""
+    spark = df.sparkSession
+    path = new_output_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

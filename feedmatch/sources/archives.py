@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedmatch.session import ship_code
+
 ARCHIVE_SUFFIX = ".export.CSV.zip"
 
 EXTRACT_SCHEMA = T.StructType([
@@ -86,6 +88,8 @@ def archive_extract(archives: DataFrame, path_col: str = "path", content_col: st
     Each archive is unpacked in memory by one Python task, one at a time, and
     its lines are emitted before the next is read.
     """
+    ship_code(archives.sparkSession)
+
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch[path_col], batch[content_col]):
