@@ -55,18 +55,18 @@ def collapse_copies(df: DataFrame, keys: list[str], chunk: int = COPIES_PER_CHUN
 
 
 def tile_grid(left: DataFrame, right: DataFrame, pairs_per_tile: int = PAIRS_PER_TILE,
-              rows_per_side: int = ROWS_PER_TILE_SIDE) -> DataFrame:
-    """Per bucket on both sides: ``_a`` left row groups and ``_b`` right column groups."""
-    n = left.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_ln"))
-    m = right.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_rn"))
-    g = n.join(m, BUCKET)
+              rows_per_side: int = ROWS_PER_TILE_SIDE, key: str = BUCKET) -> DataFrame:
+    """Per ``key`` value on both sides: ``_a`` left row groups and ``_b`` right column groups."""
+    n = left.groupBy(key).agg(F.count(F.lit(1)).alias("_ln"))
+    m = right.groupBy(key).agg(F.count(F.lit(1)).alias("_rn"))
+    g = n.join(m, key)
     tiles = F.greatest(F.lit(1.0), F.ceil(F.col("_ln") * F.col("_rn") / F.lit(float(pairs_per_tile))))
     a0 = F.round(F.sqrt(tiles * F.col("_ln") / F.col("_rn")))
     a = F.least(F.col("_ln"), F.greatest(F.lit(1), a0, F.ceil(F.col("_ln") / F.lit(rows_per_side)))).cast("int")
     g = g.withColumn("_a", a)
     b = F.least(F.col("_rn"), F.greatest(F.lit(1), F.ceil(tiles / F.col("_a")),
                                          F.ceil(F.col("_rn") / F.lit(rows_per_side)))).cast("int")
-    return g.withColumn("_b", b).select(BUCKET, "_a", "_b")
+    return g.withColumn("_b", b).select(key, "_a", "_b")
 
 
 def _hash_group(cols: list[str], groups: Column) -> Column:
@@ -74,13 +74,15 @@ def _hash_group(cols: list[str], groups: Column) -> Column:
 
 
 def _place(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str],
-           pairs_per_tile: int, rows_per_side: int) -> tuple[DataFrame, DataFrame]:
-    grid = tile_grid(left, right, pairs_per_tile, rows_per_side)
-    lt = (left.join(grid, BUCKET)
+           pairs_per_tile: int, rows_per_side: int, key: str = BUCKET) -> tuple[DataFrame, DataFrame]:
+    """Assign every row to its tiles: ``_g``/``_h`` with the rows replicated
+    so that each (left, right) pair with equal ``key`` meets in one tile."""
+    grid = tile_grid(left, right, pairs_per_tile, rows_per_side, key)
+    lt = (left.join(grid, key)
           .withColumn("_g", _hash_group(left_keys, F.col("_a")))
           .withColumn("_h", F.explode(F.sequence(F.lit(0), F.col("_b") - 1)))
           .drop("_a", "_b", "_chunk"))
-    rt = (right.join(grid, BUCKET)
+    rt = (right.join(grid, key)
           .withColumn("_h", _hash_group(right_keys, F.col("_b")))
           .withColumn("_g", F.explode(F.sequence(F.lit(0), F.col("_a") - 1)))
           .drop("_a", "_b", "_chunk"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmatch.plans.inputs import table
 from feedmatch.sources import archives as A
+from feedmatch.schemas import NEWS_BRONZE
 from feedmatch.sources.news import parse_news_lines
 
 
@@ -53,3 +54,21 @@ def archive_load_report(spark: SparkSession, folder: str) -> DataFrame:
 
     return joined.select("stamp", "url", "requests", status.alias("status"), count("_lines").alias("lines"),
                          count("_valid").alias("valid_lines"), count("_corrupt").alias("corrupt_lines"))
+
+
+def archive_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested archives fetched, unpacked and typed into news bronze rows.
+
+    The batch path from a request to bronze: each member's lines are typed
+    as if the member had been extracted next to its archive, so ``file`` is
+    the archive's folder plus the member name. Missing and unreadable
+    archives contribute no rows (see ``archive_load_report``).
+    """
+    manifest = A.archive_manifest(table(spark, folder, "archive_requests"))
+    fetched = A.archive_fetch(manifest, table(spark, folder, "news_archives"))
+    found = fetched.where(F.col("status") == "ok").select(F.col("url").alias("path"), "content")
+    lines = A.archive_extract(found).where(F.col("line").isNotNull())
+    lines = lines.select(F.concat(F.regexp_replace("archive", "/[^/]*$", "/"), F.col("member")).alias("file"),
+                         "line_no", "line")
+    parsed = parse_news_lines(lines)
+    return parsed.where(F.col("reason").isNull()).select(*NEWS_BRONZE.fieldNames())
