@@ -26,7 +26,7 @@ rows) may hold a large share of all rows:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,7 +56,14 @@ def collapse_copies(df: DataFrame, keys: list[str], chunk: int = COPIES_PER_CHUN
 
 def tile_grid(left: DataFrame, right: DataFrame, pairs_per_tile: int = PAIRS_PER_TILE,
               rows_per_side: int = ROWS_PER_TILE_SIDE, key: str = BUCKET) -> DataFrame:
-    """Per ``key`` value on both sides: ``_a`` left row groups and ``_b`` right column groups."""
+    """Per ``key`` value on both sides: ``_a`` left row groups, ``_b`` right
+    column groups and ``_tile``, the tile family the key's pairs go to.
+
+    A busy key gets a family of its own. Keys needing a single tile are
+    packed, in key order, into shared tiles of at most ``pairs_per_tile``
+    candidate pairs, so thousands of quiet hours do not each pay a task's
+    fixed cost. The grid holds one row per key present on both sides.
+    """
     n = left.groupBy(key).agg(F.count(F.lit(1)).alias("_ln"))
     m = right.groupBy(key).agg(F.count(F.lit(1)).alias("_rn"))
     g = n.join(m, key)
@@ -66,7 +73,14 @@ def tile_grid(left: DataFrame, right: DataFrame, pairs_per_tile: int = PAIRS_PER
     g = g.withColumn("_a", a)
     b = F.least(F.col("_rn"), F.greatest(F.lit(1), F.ceil(tiles / F.col("_a")),
                                          F.ceil(F.col("_rn") / F.lit(rows_per_side)))).cast("int")
-    return g.withColumn("_b", b).select(key, "_a", "_b")
+    g = g.withColumn("_b", b)
+    single = (F.col("_a") == 1) & (F.col("_b") == 1)
+    # Running pair count over single-tile keys; the grid is one row per key.
+    running = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    packed = F.sum(F.when(single, F.col("_ln") * F.col("_rn")).otherwise(0)).over(running)
+    family = F.when(single, -1 - F.floor((packed - 1) / F.lit(pairs_per_tile))).otherwise(
+        F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 62)))
+    return g.withColumn("_tile", family.cast("long")).select(key, "_a", "_b", "_tile")
 
 
 def _hash_group(cols: list[str], groups: Column) -> Column:
@@ -78,11 +92,15 @@ def _place(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys:
     """Assign every row to its tiles: ``_g``/``_h`` with the rows replicated
     so that each (left, right) pair with equal ``key`` meets in one tile."""
     grid = tile_grid(left, right, pairs_per_tile, rows_per_side, key)
+    # Each side gets its own copy of the tile column, so that the two sides,
+    # both derived from the same grid, stay unambiguous when joined.
     lt = (left.join(grid, key)
+          .withColumn("_tile", F.col("_tile") + F.lit(0))
           .withColumn("_g", _hash_group(left_keys, F.col("_a")))
           .withColumn("_h", F.explode(F.sequence(F.lit(0), F.col("_b") - 1)))
           .drop("_a", "_b", "_chunk"))
     rt = (right.join(grid, key)
+          .withColumn("_tile", F.col("_tile") + F.lit(0))
           .withColumn("_h", _hash_group(right_keys, F.col("_b")))
           .withColumn("_g", F.explode(F.sequence(F.lit(0), F.col("_a") - 1)))
           .drop("_a", "_b", "_chunk"))
@@ -138,29 +156,39 @@ NEWS_SIDE = NEWS_GOLD_COLUMNS + ["event_time", "embedding"]
 EDIT_SIDE = EDIT_GOLD_COLUMNS + ["event_time", "embedding"]
 
 
+def prepared_sides(news: DataFrame, edits: DataFrame, unit: str = BUCKET_UNIT,
+                   copies_per_chunk: int = COPIES_PER_CHUNK) -> tuple[DataFrame, DataFrame]:
+    """Both sides bucketed, with identical rows collapsed into counted rows.
+
+    The sides feed the tile grid and the tiles (and callers' per-hour
+    counts); they are written once, so the embedding stages upstream run
+    once instead of once per use.
+    """
+    lk = collapse_copies(_bucketed(news.select(*NEWS_SIDE), "event_time", unit), NEWS_SIDE + [BUCKET],
+                         copies_per_chunk)
+    rk = collapse_copies(_bucketed(edits.select(*EDIT_SIDE), "event_time", unit), EDIT_SIDE + [BUCKET],
+                         copies_per_chunk)
+    return materialize(lk, "correlate_news_side"), materialize(rk, "correlate_edit_side")
+
+
 def scored_pairs(news: DataFrame, edits: DataFrame, threshold: float = SIMILARITY_THRESHOLD,
                  unit: str = BUCKET_UNIT, method: str = "matrix",
                  pairs_per_tile: int = PAIRS_PER_TILE, rows_per_side: int = ROWS_PER_TILE_SIDE,
-                 copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+                 copies_per_chunk: int = COPIES_PER_CHUNK,
+                 sides: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Collapsed same-hour pairs scoring strictly above ``threshold``.
 
     Columns: the news side (gold news fields, event_time), the edit side with
     the ``r_`` prefix (title, user, wiki, event_time), cosine_sim,
-    time_bucket and the copy counts ``_lc`` and ``_rc``.
+    time_bucket and the copy counts ``_lc`` and ``_rc``. ``sides`` reuses
+    the output of ``prepared_sides``.
     """
-    lk = collapse_copies(_bucketed(news.select(*NEWS_SIDE), "event_time", unit), NEWS_SIDE + [BUCKET],
-                         copies_per_chunk)
-    rk = collapse_copies(_bucketed(edits.select(*EDIT_SIDE), "event_time", unit), EDIT_SIDE + [BUCKET],
-                         copies_per_chunk)
-    # Both sides feed the tile grid and the tiles; written once, the
-    # embedding stages upstream run once instead of once per use.
-    lk = materialize(lk, "correlate_news_side")
-    rk = materialize(rk, "correlate_edit_side")
+    lk, rk = sides if sides is not None else prepared_sides(news, edits, unit, copies_per_chunk)
     hash_left = NEWS_GOLD_COLUMNS + ["event_time"]
     hash_right = EDIT_GOLD_COLUMNS + ["event_time"]
     lt, rt = _place(lk, rk, hash_left, hash_right, pairs_per_tile, rows_per_side)
     lt = lt.withColumnRenamed("_copies", "_lc")
-    rt = rt.select(*[F.col(c).alias(RIGHT + c) for c in EDIT_SIDE], BUCKET, "_g", "_h",
+    rt = rt.select(*[F.col(c).alias(RIGHT + c) for c in EDIT_SIDE], BUCKET, "_tile", "_g", "_h",
                    F.col("_copies").alias("_rc"))
     if method == "native":
         return _score_native(lt, rt, threshold)
@@ -172,7 +200,7 @@ def scored_pairs(news: DataFrame, edits: DataFrame, threshold: float = SIMILARIT
 def _score_native(lt: DataFrame, rt: DataFrame, threshold: float) -> DataFrame:
     lt = lt.withColumn("_norm", vector_norm(F.col("embedding")))
     rt = rt.withColumn("_r_norm", vector_norm(F.col(RIGHT + "embedding")))
-    pairs = lt.join(rt, [BUCKET, "_g", "_h"])
+    pairs = lt.join(rt, [BUCKET, "_tile", "_g", "_h"])
     a, b = F.col("embedding"), F.col(RIGHT + "embedding")
     score = cosine_from_parts(vector_dot(a, b), F.col("_norm"), F.col("_r_norm"), a, b)
     scored = pairs.withColumn("cosine_sim", score).where(passes_threshold(F.col("cosine_sim"), threshold))
@@ -243,16 +271,33 @@ def _score_matrix(lt: DataFrame, rt: DataFrame, threshold: float) -> DataFrame:
     right_out = [RIGHT + c for c in EDIT_GOLD_COLUMNS + ["event_time"]] + ["_rc"]
 
     def score(left, right):
+        import numpy as np
         import pandas as pd
 
-        li, ri, cos = score_tile(left, right, threshold, "embedding", RIGHT + "embedding")
-        out = left[left_out].iloc[li].reset_index(drop=True)
-        rpart = right[right_out].iloc[ri].reset_index(drop=True)
-        out = pd.concat([out, rpart], axis=1)
-        out["cosine_sim"] = cos
-        return out[schema.fieldNames()]
-
-    keys = [BUCKET, "_g", "_h"]
+        parts = []
+        right_by_bucket = {k: v for k, v in right.groupby(BUCKET, sort=False)}
+        for bucket, lpart in left.groupby(BUCKET, sort=False):
+            rpart = right_by_bucket.get(bucket)
+            if rpart is None:
+                continue
+            li, ri, cos = score_tile(lpart, rpart, threshold, "embedding", RIGHT + "embedding")
+            if not len(li):
+                continue
+            out = lpart[left_out].iloc[li].reset_index(drop=True)
+            out = pd.concat([out, rpart[right_out].iloc[ri].reset_index(drop=True)], axis=1)
+            out["cosine_sim"] = np.asarray(cos, dtype=np.float64)
+            parts.append(out)
+        if not parts:
+            return pd.DataFrame({c: pd.Series(dtype="object") for c in schema.fieldNames()})
+        return pd.concat(parts, ignore_index=True)[schema.fieldNames()]
+
+    keys = ["_tile", "_g", "_h"]
+    # An explicit partition count keeps the Python scoring spread over the
+    # cluster: adaptive coalescing would otherwise merge the small shuffled
+    # sides into a few partitions and score every tile in a few tasks.
+    parts = int(lt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lt = lt.repartition(parts, *keys)
+    rt = rt.repartition(parts, *keys)
     return lt.groupBy(*keys).cogroup(rt.groupBy(*keys)).applyInPandas(score, schema)
 
 

@@ -71,7 +71,27 @@ def test_threshold_is_a_parameter(spark):
     assert got == Counter({("n1", "e1", 1.0): 1, ("n2", "e2", 0.8): 1, ("n2", "e3", 0.95): 1})
 
 
-def brute_force(folder):
+def all_candidates(folder):
+    """Every same-hour (news, enwiki edit) pair: (hour, EventID, cosine),
+    plus timed rows per hour on each side; in plain Python."""
+    news, edits = _brute_sides(folder)
+    by_hour = defaultdict(list)
+    for title, user, ts, w in edits:
+        by_hour[ts.replace(minute=0, second=0)].append(w)
+    news_hours = Counter(ts.replace(minute=0, second=0) for _, ts, _ in news if ts is not None)
+    edit_hours = Counter({h: len(v) for h, v in by_hour.items()})
+    out = []
+    for eid, ts, v in news:
+        if ts is None:
+            continue
+        h = ts.replace(minute=0, second=0)
+        for w in by_hour.get(h, []):
+            na, nb = np.linalg.norm(v), np.linalg.norm(w)
+            out.append((h, eid, 0.0 if na == 0 or nb == 0 else float(v @ w / (na * nb))))
+    return out, news_hours, edit_hours
+
+
+def _brute_sides(folder):
     import pandas as pd
 
     from feedmatch.schemas import NEWS_FIELD_NAMES
@@ -102,14 +122,22 @@ def brute_force(folder):
             ts = None
         text = " ".join(x or "" for x in (rec["Actor1Name"], rec["EventCode"], rec["ActionGeo_Fullname"]))
         news.append((rec["GLOBALEVENTID"], ts, hash_text(text, 384).astype(float)))
-    edits = pd.read_parquet(f"{folder}/wiki_edits.parquet")
-    by_hour = defaultdict(list)
-    for r in edits[edits.wiki == "enwiki"].itertuples():
+    table = pd.read_parquet(f"{folder}/wiki_edits.parquet")
+    edits = []
+    for r in table[table.wiki == "enwiki"].itertuples():
         if pd.isna(r.timestamp):
             continue
         ts = datetime.fromtimestamp(int(r.timestamp), timezone.utc).replace(tzinfo=None)
         text = (r.title or "") + " " + (r.parsedcomment or "")
-        by_hour[ts.replace(minute=0, second=0)].append((r.title, r.user, hash_text(text, 384).astype(float)))
+        edits.append((r.title, r.user, ts, hash_text(text, 384).astype(float)))
+    return news, edits
+
+
+def brute_force(folder):
+    news, edits = _brute_sides(folder)
+    by_hour = defaultdict(list)
+    for title, user, ts, w in edits:
+        by_hour[ts.replace(minute=0, second=0)].append((title, user, w))
     out = Counter()
     for eid, ts, v in news:
         if ts is None:
