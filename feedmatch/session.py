@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 import io
 import os
-import tempfile
 import uuid
 import zipfile
 
@@ -84,24 +83,24 @@ def ship_code(spark: SparkSession) -> None:
 
     Python stages (embedding, tile scoring, archive unpacking) run functions
     of this package on executors. Unless the package is installed there, a
-    zip of it is written under the shared folder and added with
-    ``addPyFile``, once per application.
+    zip of it is written under the shared folder (through the Hadoop file
+    system, so any cluster storage works) and added with ``addPyFile``,
+    once per application.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     data, digest = _package_zip()
-    root = shared_root(spark)
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local:
-        folder = tempfile.mkdtemp(prefix="feedmatch-code-")
-    else:
-        folder = os.path.join(local, "_code")
-        os.makedirs(folder, exist_ok=True)
-    path = os.path.join(folder, f"feedmatch-{digest}.zip")
-    if not os.path.exists(path):
-        with open(path, "wb") as fh:
-            fh.write(data)
+    path = f"{shared_root(spark)}/_code/feedmatch-{digest}.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        out = fs.create(hpath, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
     sc.addPyFile(path)
     _SHIPPED.add(sc.applicationId)
 
