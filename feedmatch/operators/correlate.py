@@ -175,14 +175,19 @@ def scored_pairs(news: DataFrame, edits: DataFrame, threshold: float = SIMILARIT
                  unit: str = BUCKET_UNIT, method: str = "matrix",
                  pairs_per_tile: int = PAIRS_PER_TILE, rows_per_side: int = ROWS_PER_TILE_SIDE,
                  copies_per_chunk: int = COPIES_PER_CHUNK,
-                 sides: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+                 sides: tuple[DataFrame, DataFrame] | None = None,
+                 columns: list[str] | None = None) -> DataFrame:
     """Collapsed same-hour pairs scoring strictly above ``threshold``.
 
     Columns: the news side (gold news fields, event_time), the edit side with
     the ``r_`` prefix (title, user, wiki, event_time), cosine_sim,
     time_bucket and the copy counts ``_lc`` and ``_rc``. ``sides`` reuses
-    the output of ``prepared_sides``.
+    the output of ``prepared_sides``; ``columns`` narrows the output (the
+    copy counts and the score are always kept), so callers that only count
+    pairs do not carry their text through the scoring stage.
     """
+    columns = list(_SCORED_COLUMNS) if columns is None else \
+        [c for c in _SCORED_COLUMNS if c in set(columns) | {"cosine_sim", "_lc", "_rc"}]
     lk, rk = sides if sides is not None else prepared_sides(news, edits, unit, copies_per_chunk)
     hash_left = NEWS_GOLD_COLUMNS + ["event_time"]
     hash_right = EDIT_GOLD_COLUMNS + ["event_time"]
@@ -191,9 +196,9 @@ def scored_pairs(news: DataFrame, edits: DataFrame, threshold: float = SIMILARIT
     rt = rt.select(*[F.col(c).alias(RIGHT + c) for c in EDIT_SIDE], BUCKET, "_tile", "_g", "_h",
                    F.col("_copies").alias("_rc"))
     if method == "native":
-        return _score_native(lt, rt, threshold)
+        return _score_native(lt, rt, threshold).select(*columns)
     if method == "matrix":
-        return _score_matrix(lt, rt, threshold)
+        return _score_matrix(lt, rt, threshold, columns)
     raise ValueError(f"method must be 'matrix' or 'native', not {method!r}")
 
 
@@ -212,10 +217,10 @@ _SCORED_COLUMNS = (NEWS_GOLD_COLUMNS + ["event_time"]
                    + ["cosine_sim", BUCKET, "_lc", "_rc"])
 
 
-def _scored_schema(lt: DataFrame, rt: DataFrame) -> T.StructType:
+def _scored_schema(lt: DataFrame, rt: DataFrame, columns: list[str]) -> T.StructType:
     fields = {f.name: f for f in lt.schema.fields + rt.schema.fields}
     out = []
-    for name in _SCORED_COLUMNS:
+    for name in columns:
         if name == "cosine_sim":
             out.append(T.StructField(name, T.DoubleType()))
         else:
@@ -264,11 +269,13 @@ def score_tile(left, right, threshold: float, left_vec: str, right_vec: str):
     return np.concatenate(li_all), np.concatenate(ri_all), np.concatenate(scores)
 
 
-def _score_matrix(lt: DataFrame, rt: DataFrame, threshold: float) -> DataFrame:
+def _score_matrix(lt: DataFrame, rt: DataFrame, threshold: float, columns: list[str]) -> DataFrame:
     ship_code(lt.sparkSession)
-    schema = _scored_schema(lt, rt)
-    left_out = NEWS_GOLD_COLUMNS + ["event_time", BUCKET, "_lc"]
-    right_out = [RIGHT + c for c in EDIT_GOLD_COLUMNS + ["event_time"]] + ["_rc"]
+    schema = _scored_schema(lt, rt, columns)
+    left_out = [c for c in columns if c in lt.columns]
+    right_out = [c for c in columns if c in rt.columns and c not in left_out]
+    lt = lt.select(*left_out, "embedding", *[k for k in (BUCKET, "_tile", "_g", "_h") if k not in left_out])
+    rt = rt.select(*right_out, RIGHT + "embedding", BUCKET, "_tile", "_g", "_h")
 
     def score(left, right):
         import numpy as np
