@@ -1,0 +1,64 @@
+"""The sentence-encoder adapter, run against stub tokenizer and model
+objects (no model files are available here): long texts are encoded in
+windows that together cover every token, then pooled and normalized."""
+
+import numpy as np
+
+from feedmatch.operators.embedding import OnnxSentenceEncoder, _OnnxModel
+
+
+class StubEncoding:
+    def __init__(self, ids):
+        self.ids = ids
+
+
+class StubTokenizer:
+    """Made-up vocabulary for the test: token id = word length + 10."""
+
+    def encode(self, text, add_special_tokens=False):
+        return StubEncoding([len(w) + 10 for w in text.split()])
+
+    def token_to_id(self, token):
+        return {"[CLS]": 1, "[SEP]": 2}.get(token)
+
+
+class StubSession:
+    """Hidden state of a token = one-hot of (id mod 4)."""
+
+    def run(self, outputs, feeds):
+        ids = feeds["input_ids"]
+        return [np.eye(4)[ids % 4]]
+
+
+def stub_model(max_tokens):
+    model = _OnnxModel.__new__(_OnnxModel)
+    model.spec = OnnxSentenceEncoder("model.onnx", "tokenizer.json", dim=4, max_tokens=max_tokens)
+    model.inputs = {"input_ids", "attention_mask"}
+    model.tokenizer = StubTokenizer()
+    model.session = StubSession()
+    return model
+
+
+def expected(text, max_tokens):
+    ids = [len(w) + 10 for w in text.split()]
+    step = max_tokens - 2
+    windows = [[1] + ids[i:i + step] + [2] for i in range(0, len(ids), step)]
+    pooled = [np.eye(4)[np.array(w) % 4].mean(axis=0) for w in windows]
+    weights = np.array([len(w) for w in windows], dtype=float)
+    vec = (np.array(pooled) * weights[:, None]).sum(axis=0) / weights.sum()
+    return vec / np.linalg.norm(vec)
+
+
+def test_whole_text_is_encoded_in_windows():
+    text = "a bb ccc dddd eeeee ffffff g"
+    model = stub_model(max_tokens=4)
+    assert len(model._windows(text)) == 4
+    got = model.encode([text, "short"])
+    assert np.allclose(got[0], expected(text, 4))
+    assert np.allclose(got[1], expected("short", 4))
+    assert np.allclose(np.linalg.norm(got, axis=1), 1.0)
+
+
+def test_one_window_when_text_fits():
+    model = stub_model(max_tokens=64)
+    assert len(model._windows("a bb ccc")) == 1
