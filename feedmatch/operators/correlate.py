@@ -131,6 +131,9 @@ def bucket_pairs(left: DataFrame, right: DataFrame, left_cols: list[str], right_
                          copies_per_chunk)
     rk = collapse_copies(_bucketed(right.select(*right_cols), time_col, unit), right_cols + [BUCKET],
                          copies_per_chunk)
+    # Each side is read three times (grid, placement, counts); writing the
+    # narrow collapsed rows once avoids re-deriving them from the raw feeds.
+    lk, rk = materialize(lk, "bucket_left_side"), materialize(rk, "bucket_right_side")
     lt, rt = _place(lk, rk, left_cols, right_cols, pairs_per_tile, rows_per_side)
     rt = rt.select(*[F.col(c).alias(RIGHT + c) for c in right_cols], BUCKET, "_g", "_h",
                    F.col("_copies").alias("_rc"))
