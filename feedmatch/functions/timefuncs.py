@@ -33,8 +33,3 @@ def iso_to_timestamp(text: Column) -> Column:
 def time_bucket(ts: Column, unit: str = "hour") -> Column:
     """Floor a timestamp to the start of its tumbling ``unit`` window."""
     return F.date_trunc(unit, ts)
-
-
-def epoch_millis(ts: Column) -> Column:
-    """Milliseconds since the epoch of a timestamp (fractions of a ms dropped)."""
-    return F.unix_millis(ts)

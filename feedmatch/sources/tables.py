@@ -8,7 +8,6 @@ streaming sink's commit log) stays untouched.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,16 +66,3 @@ def table_compact(df: DataFrame, dest: str, target_files: int = 8) -> DataFrame:
     """
     df.repartition(int(target_files)).write.mode("errorifexists").parquet(dest)
     return df.sparkSession.read.parquet(dest)
-
-
-def stream_table(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
-    """An append-only Parquet table read as a stream (new files only, each once)."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(path)
-
-
-def file_count(spark: SparkSession, path: str) -> int:
-    """Number of data files of a Parquet table (small driver-side metadata call)."""
-    return spark.read.parquet(path).select(F.input_file_name()).distinct().count()
