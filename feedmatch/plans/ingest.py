@@ -20,10 +20,11 @@ def news_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """
     parsed = parse_news_lines(table(spark, folder, "news_lines"))
     out = new_output_dir(spark, "news_landing_ingest")
-    table_append(parsed.where(F.col("reason").isNull()).select(*NEWS_BRONZE.fieldNames()), f"{out}/news_bronze")
+    bronze = parsed.where(F.col("reason").isNull()).select(*NEWS_BRONZE.fieldNames())
+    table_append(bronze, f"{out}/news_bronze")
     table_append(parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason"),
                  f"{out}/news_quarantine")
-    return spark.read.parquet(f"{out}/news_bronze")
+    return spark.read.schema(bronze.schema).parquet(f"{out}/news_bronze")
 
 
 def news_corrupt_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,9 +56,10 @@ def edit_frame_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """
     classified = classified_frames(spark, folder)
     out = new_output_dir(spark, "edit_frame_ingest")
-    table_append(E.accepted_edits(classified), f"{out}/edit_bronze")
+    bronze = E.accepted_edits(classified)
+    table_append(bronze, f"{out}/edit_bronze")
     table_append(E.rejected_edits(classified), f"{out}/edit_quarantine")
-    return spark.read.parquet(f"{out}/edit_bronze")
+    return spark.read.schema(bronze.schema).parquet(f"{out}/edit_bronze")
 
 
 def edit_bronze_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,12 +74,12 @@ def edit_bronze_append(spark: SparkSession, folder: str) -> DataFrame:
     bronze = f"{out}/edit_bronze"
     table_append(existing.select(*EDIT_BRONZE_COLUMNS), bronze)
     classified = E.frames_to_classified(table(spark, folder, "edit_frames"))
-    current = spark.read.parquet(bronze).schema
+    current = spark.read.schema(existing.select(*EDIT_BRONZE_COLUMNS).schema).parquet(bronze).schema
     new_rows = E.accepted_edits(classified, keep=()).select(
         *[F.col(f.name).cast(f.dataType) for f in current.fields])
     table_append(new_rows, bronze)
     table_append(E.rejected_edits(classified), f"{out}/edit_quarantine")
-    return spark.read.parquet(bronze)
+    return spark.read.schema(current).parquet(bronze)
 
 
 def edit_bronze_compact(spark: SparkSession, folder: str, target_files: int = 8) -> DataFrame:

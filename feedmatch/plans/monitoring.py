@@ -60,9 +60,10 @@ def listener_telemetry_load(spark: SparkSession, folder: str) -> DataFrame:
     cannot be read are kept with their raw text in a reject table."""
     log = table(spark, folder, "listener_log")
     out = new_output_dir(spark, "listener_telemetry")
-    table_append(TL.telemetry_records(log), f"{out}/telemetry")
+    records = TL.telemetry_records(log)
+    table_append(records, f"{out}/telemetry")
     table_append(TL.telemetry_rejects(log), f"{out}/telemetry_rejects")
-    return spark.read.parquet(f"{out}/telemetry")
+    return spark.read.schema(records.schema).parquet(f"{out}/telemetry")
 
 
 def query_run_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,6 +98,7 @@ def edit_silver_compact(spark: SparkSession, folder: str, target_files: int = 8)
     task), then compacted to a new folder; the original stays untouched.
     """
     out = new_output_dir(spark, "edit_silver_compact")
-    S.edit_silver(edit_bronze_rows(spark, folder)).write.parquet(f"{out}/edit_silver")
-    written = spark.read.parquet(f"{out}/edit_silver")
+    built = S.edit_silver(edit_bronze_rows(spark, folder))
+    built.write.parquet(f"{out}/edit_silver")
+    written = spark.read.schema(built.schema).parquet(f"{out}/edit_silver")
     return table_compact(written, f"{out}/edit_silver_compacted", target_files)

@@ -26,7 +26,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The declared schema keeps an empty result readable (no data files).
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _quote(text: str) -> str:
@@ -65,4 +66,4 @@ def table_compact(df: DataFrame, dest: str, target_files: int = 8) -> DataFrame:
     Spark sorts before round-robin); reading stays fully parallel.
     """
     df.repartition(int(target_files)).write.mode("errorifexists").parquet(dest)
-    return df.sparkSession.read.parquet(dest)
+    return df.sparkSession.read.schema(df.schema).parquet(dest)
