@@ -44,7 +44,7 @@ def py_classify(data):
     return None, obj
 
 
-def reference(folder):
+def python_reading(folder):
     frames = pd.read_parquet(f"{folder}/edit_frames.parquet")
     accepted, rejected, messages = {}, {}, []
     for r in frames.itertuples():
@@ -65,18 +65,18 @@ def reference(folder):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_frame_ingest_matches_reference(spark, data_root, scale):
+def test_frame_ingest_matches_python_reading(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
-    accepted, rejected, _ = reference(folder)
+    accepted, rejected, _ = python_reading(folder)
     got = {r.frame_no: (r.title, r.timestamp, r.meta_id) for r in ingest.edit_frame_ingest(spark, folder).collect()}
     assert got == accepted
     bad = {r.frame_no: r.reason for r in ingest.malformed_edit_quarantine(spark, folder).collect()}
     assert bad == rejected
 
 
-def test_latency_and_rates_match_reference(spark, data_root):
+def test_latency_and_rates_match_python_reading(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    _, _, messages = reference(folder)
+    _, _, messages = python_reading(folder)
     per_hour = defaultdict(list)
     records = Counter()
     for _, received, reason, obj in messages:
