@@ -174,6 +174,28 @@ def prepared_sides(news: DataFrame, edits: DataFrame, unit: str = BUCKET_UNIT,
     return materialize(lk, "correlate_news_side"), materialize(rk, "correlate_edit_side")
 
 
+def prepared_sides_from_text(news_texts: DataFrame, edit_texts: DataFrame, unit: str = BUCKET_UNIT,
+                             encoder=None, copies_per_chunk: int = COPIES_PER_CHUNK
+                             ) -> tuple[DataFrame, DataFrame]:
+    """``prepared_sides`` built from projected rows with their texts
+    (``news_text`` / ``edit_text``) instead of embedded silver rows.
+
+    Identical rows are collapsed on their string columns first and each
+    distinct row is embedded once: grouping never hashes vectors, and the
+    Python embedding stage sees no repeated rows.
+    """
+    from feedmatch.operators.embedding import embed_text
+
+    def side(df: DataFrame, cols: list[str], text: str, label: str) -> DataFrame:
+        keys = cols + [text, BUCKET]
+        collapsed = collapse_copies(_bucketed(df.select(*cols, text), "event_time", unit), keys, copies_per_chunk)
+        embedded = embed_text(collapsed, text, encoder=encoder)
+        return materialize(embedded.select(*cols, "embedding", BUCKET, "_chunk", "_copies"), label)
+
+    return (side(news_texts, NEWS_GOLD_COLUMNS + ["event_time"], "news_text", "correlate_news_side"),
+            side(edit_texts, EDIT_GOLD_COLUMNS + ["event_time"], "edit_text", "correlate_edit_side"))
+
+
 def scored_pairs(news: DataFrame, edits: DataFrame, threshold: float = SIMILARITY_THRESHOLD,
                  unit: str = BUCKET_UNIT, method: str = "matrix",
                  pairs_per_tile: int = PAIRS_PER_TILE, rows_per_side: int = ROWS_PER_TILE_SIDE,
@@ -319,6 +341,15 @@ def gold_project(scored: DataFrame) -> DataFrame:
         "cosine_sim", "event_time")
 
 
+def correlate_texts(news_texts: DataFrame, edit_texts: DataFrame, threshold: float = SIMILARITY_THRESHOLD,
+                    unit: str = BUCKET_UNIT, encoder=None, method: str = "matrix", **tiles) -> DataFrame:
+    """``semantic_correlate`` from projected rows with texts, embedding each
+    distinct row once (see ``prepared_sides_from_text``); same result."""
+    sides = prepared_sides_from_text(news_texts, edit_texts, unit, encoder)
+    scored = scored_pairs(news_texts, edit_texts, threshold, unit, method, sides=sides, **tiles)
+    return gold_project(expand_copies(scored)).select(*GOLD.fieldNames())
+
+
 def semantic_correlate(news_silver: DataFrame, edit_silver: DataFrame,
                        threshold: float = SIMILARITY_THRESHOLD, unit: str = BUCKET_UNIT,
                        method: str = "matrix", **tiles) -> DataFrame:
