@@ -66,10 +66,15 @@ def with_signatures(df: DataFrame, vec_col: str, bands: int, bits: int, seed: in
 
 def approx_correlate(news_silver: DataFrame, edit_silver: DataFrame, threshold: float = SIMILARITY_THRESHOLD,
                      unit: str = BUCKET_UNIT, bands: int = 24, bits: int = 5, seed: int = 7,
-                     pairs_per_tile: int = 500_000, rows_per_side: int = 4096) -> DataFrame:
-    """Same-hour pairs above ``threshold`` among LSH candidates (gold columns)."""
-    lk = collapse_copies(_bucketed(news_silver.select(*NEWS_SIDE), "event_time", unit), NEWS_SIDE + [BUCKET])
-    rk = collapse_copies(_bucketed(edit_silver.select(*EDIT_SIDE), "event_time", unit), EDIT_SIDE + [BUCKET])
+                     pairs_per_tile: int = 500_000, rows_per_side: int = 4096,
+                     sides: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Same-hour pairs above ``threshold`` among LSH candidates (gold columns).
+    ``sides`` reuses collapsed, embedded join sides (``prepared_sides*``)."""
+    if sides is None:
+        lk = collapse_copies(_bucketed(news_silver.select(*NEWS_SIDE), "event_time", unit), NEWS_SIDE + [BUCKET])
+        rk = collapse_copies(_bucketed(edit_silver.select(*EDIT_SIDE), "event_time", unit), EDIT_SIDE + [BUCKET])
+    else:
+        lk, rk = sides
     lk = lk.withColumn("_id", F.xxhash64(*[F.col(c) for c in NEWS_GOLD_COLUMNS + ["event_time", "_chunk"]]))
     rk = rk.withColumn("_id", F.xxhash64(*[F.col(c) for c in EDIT_GOLD_COLUMNS + ["event_time", "_chunk"]]))
     lk = materialize(with_signatures(lk, "embedding", bands, bits, seed), "approx_news_side")
