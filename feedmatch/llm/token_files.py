@@ -17,10 +17,12 @@ table gives an empty index and no file; extra columns are ignored.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,8 +40,8 @@ END_ID = 2
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 INDEX_SCHEMA = "doc_id long, part int, file string, position long, n_tokens long"
-#: Pieces a worker remembers; beyond that it starts afresh, which bounds its memory.
-REMEMBERED_PIECES = 300_000
+#: Pieces a worker remembers; beyond that only those still in use are carried over, which bounds its memory.
+REMEMBERED_PIECES = 500_000
 #: A space inside a longer stretch of white space, where a text can't be cut.
 _WIDE_GAP = re.compile(r" (?=\s|\Z)(?<=\s )")
 
@@ -60,23 +62,45 @@ class Encoder:
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes()
-                for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+        code = "H" if self.dtype.itemsize == 2 else "I"
+        return [array(code, e.ids).tobytes()
+                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Adds pieces to the known ones. A full stop or comma after a letter or
+        digit is encoded on its own, so only the word before it is new."""
+        if len(self._known) > REMEMBERED_PIECES:
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
+        known.update([(p, older[p]) for p in pieces if p in older])
+        pieces = {p for p in pieces if p not in known}
+        ended = [p for p in pieces if p[-1:] in (".", ",") and p[-2:-1].isalnum()]
+        new = [p for p in pieces.difference(ended).union([p[:-1] for p in ended], ".,") if p not in known]
+        known.update(zip(new, self._ids(new)))
+        known.update((p, known[p[:-1]] + known[p[-1]]) for p in ended)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the bytes of an array of ``dtype``."""
-        whole = [bool(_WIDE_GAP.search(t)) or any(s in t for s in self._special) for t in texts]
+        gc.disable()  # it makes many small lists and no cycles
+        try:
+            return self._encode(texts)
+        finally:
+            gc.enable()
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         # The space stays with the word after it.
-        pieces = [None if w else t.replace(" ", "\0 ").split("\0") if "\0" not in t else [t]
-                  for t, w in zip(texts, whole)]
-        if len(self._known) > REMEMBERED_PIECES:
-            self._known = {}
-        new = list(set().union(*(p for p in pieces if p)) - self._known.keys())
-        self._known.update(zip(new, self._ids(new)))
-        return [self._ids([t])[0] if p is None else b"".join(map(self._known.__getitem__, p))
-                for t, p in zip(texts, pieces)]
+        split = [None if "\0" in t or _WIDE_GAP.search(t) or any(s in t for s in self._special)
+                 else t.replace(" ", "\0 ").split("\0") for t in texts]
+        found = [p and list(map(self._known.get, p)) for p in split]
+        new = {x for p, ids in zip(split, found) if p and None in ids for x, i in zip(p, ids) if i is None}
+        if new:
+            self._learn(new)
+            found = [[self._known[x] if i is None else i for x, i in zip(p, ids)] if p and None in ids else ids
+                     for p, ids in zip(split, found)]
+        return [self._ids([t])[0] if ids is None else b"".join(ids) for t, ids in zip(texts, found)]
 
 
 @lru_cache(maxsize=1)
