@@ -13,7 +13,7 @@ GAP = "[\\x20\\x09-\\x0D]+"
 WORD = "[^\\x20\\x09-\\x0D]+"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-__all__ = ["GAP", "WORD", "materialize", "prepare_workers", "read_input", "words_of"]
+__all__ = ["GAP", "WORD", "materialize", "materialize_and_free", "prepare_workers", "read_input", "words_of"]
 
 
 def words_of(text: Column) -> Column:
@@ -28,6 +28,18 @@ def prepare_workers(spark: SparkSession, batch_bytes: int = 8 << 20) -> None:
     spark.conf.set(_BATCH_BYTES, str(batch_bytes))
 
 
+def materialize_and_free(df: DataFrame, label: str) -> DataFrame:
+    """``materialize``, then drop the shuffle files behind the written table: a job that
+    shuffles whole texts several times would otherwise keep every copy on disk."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name, "false")
+    conf.set(name, "true")
+    try:
+        return materialize(df, label)
+    finally:
+        conf.set(name, before)
+
+
 def as_rows(docs: DataFrame) -> DataFrame:
     """Each row packed in one column ``row``, so that derived columns can't clash with its own."""
     return docs.select(F.struct("*").alias("row"))
