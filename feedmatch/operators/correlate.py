@@ -26,6 +26,8 @@ rows) may hold a large share of all rows:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,27 +61,25 @@ def tile_grid(left: DataFrame, right: DataFrame, pairs_per_tile: int = PAIRS_PER
     """Per ``key`` value on both sides: ``_a`` left row groups, ``_b`` right
     column groups and ``_tile``, the tile family the key's pairs go to.
 
-    A busy key gets a family of its own. Keys needing a single tile are
-    packed, in key order, into shared tiles of at most ``pairs_per_tile``
-    candidate pairs, so thousands of quiet hours do not each pay a task's
-    fixed cost. The grid holds one row per key present on both sides.
+    A key is split only when it exceeds a limit: the pairs of a tile, or the
+    rows of either side. Small keys are packed, in key order, into shared
+    tiles within the same limits, so thousands of quiet hours do not each pay
+    a task's fixed cost. The grid holds one row per key present on both sides.
     """
     n = left.groupBy(key).agg(F.count(F.lit(1)).alias("_ln"))
     m = right.groupBy(key).agg(F.count(F.lit(1)).alias("_rn"))
     g = n.join(m, key)
-    tiles = F.greatest(F.lit(1.0), F.ceil(F.col("_ln") * F.col("_rn") / F.lit(float(pairs_per_tile))))
-    a0 = F.round(F.sqrt(tiles * F.col("_ln") / F.col("_rn")))
-    a = F.least(F.col("_ln"), F.greatest(F.lit(1), a0, F.ceil(F.col("_ln") / F.lit(rows_per_side)))).cast("int")
-    g = g.withColumn("_a", a)
-    b = F.least(F.col("_rn"), F.greatest(F.lit(1), F.ceil(tiles / F.col("_a")),
-                                         F.ceil(F.col("_rn") / F.lit(rows_per_side)))).cast("int")
-    g = g.withColumn("_b", b)
-    single = (F.col("_a") == 1) & (F.col("_b") == 1)
-    # Running pair count over single-tile keys; the grid is one row per key.
-    running = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
-    packed = F.sum(F.when(single, F.col("_ln") * F.col("_rn")).otherwise(0)).over(running)
-    family = F.when(single, -1 - F.floor((packed - 1) / F.lit(pairs_per_tile))).otherwise(
-        F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 62)))
+    # A side shorter than the square root of the limit leaves the other side longer tiles.
+    edge = float(pairs_per_tile) ** 0.5
+    pieces = lambda rows, other: F.ceil(F.col(rows) / F.least(
+        F.lit(float(rows_per_side)), F.greatest(F.lit(edge), F.lit(float(pairs_per_tile)) / F.col(other)))).cast("int")
+    g = g.withColumn("_a", pieces("_ln", "_rn")).withColumn("_b", pieces("_rn", "_ln"))
+    # Keys of at most half a limit share tiles that are filled to half of it: together never more than the limit.
+    sizes = ((F.col("_ln") * F.col("_rn"), pairs_per_tile), (F.col("_ln"), rows_per_side), (F.col("_rn"), rows_per_side))
+    small = reduce(lambda x, y: x & y, (size <= limit / 2 for size, limit in sizes))
+    running = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, 0)  # one row per key
+    filled = sum(F.floor((F.sum(F.when(small, size).otherwise(0)).over(running) - 1) / (limit / 2)) for size, limit in sizes)
+    family = F.when(small, -1 - filled).otherwise(F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 62)))
     return g.withColumn("_tile", family.cast("long")).select(key, "_a", "_b", "_tile")
 
 
