@@ -13,8 +13,13 @@ _VARIANT_TYPES = {"string": "STRING", "bigint": "BIGINT", "boolean": "BOOLEAN"}
 
 
 def parse(text: Column) -> Column:
-    """Parsed VARIANT, or NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parsed VARIANT, or NULL when the text is not one valid JSON value.
+
+    The parser stops after the first value. As the only element of an array,
+    a value with anything behind it is no longer valid.
+    """
+    only = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(only, "$[1]", "variant").isNull(), F.try_variant_get(only, "$[0]", "variant"))
 
 
 def is_object(text: Column, parsed: Column) -> Column:

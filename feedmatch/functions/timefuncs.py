@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 EDIT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 STAMP_FORMAT = "yyyyMMddHHmmss"
+#: Epoch seconds of the years 1 to 9999; anything beyond is no time but a fault of the sender.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def epoch_format(seconds: Column) -> Column:
     """Epoch seconds as a UTC ``yyyy-MM-dd HH:mm:ss`` string; a missing value counts as 0."""
-    return F.date_format(F.timestamp_seconds(F.coalesce(seconds, F.lit(0))), EDIT_TIME_FORMAT)
+    return F.date_format(epoch_to_timestamp(F.coalesce(seconds, F.lit(0))), EDIT_TIME_FORMAT)
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:
-    """Epoch seconds as a timestamp; NULL stays NULL."""
-    return F.timestamp_seconds(seconds)
+    """Epoch seconds as a timestamp; NULL, and seconds outside of the years 1 to 9999, give NULL."""
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))
 
 
 def stamp_to_timestamp(stamp: Column) -> Column:

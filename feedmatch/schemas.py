@@ -134,8 +134,3 @@ TELEMETRY = T.StructType([
     T.StructField("cluster_id", T.StringType()),
     T.StructField("exception", T.StringType()),
 ])
-
-
-def ddl(schema: T.StructType) -> str:
-    """Column list of a schema as DDL text, for CREATE TABLE and from_json."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

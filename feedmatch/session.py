@@ -15,8 +15,12 @@ import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-DEFAULT_CONF = {
+FEED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.streaming.numRecentProgressUpdates": "1000000",
+}
+DEFAULT_CONF = FEED_CONF | {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -38,9 +42,12 @@ def build_session(app_name: str = "feedmatch", master: str | None = None,
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Feeds are UTC: hour buckets and formatted times must not shift."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Feeds are UTC: hour buckets and formatted times must not shift. Senders
+    may repeat a JSON key, and the last one counts; every progress report of a
+    stream is kept, not just the latest."""
+    for name, value in FEED_CONF.items():
+        if spark.conf.get(name, None) != value:
+            spark.conf.set(name, value)
 
 
 def shared_root(spark: SparkSession) -> str:

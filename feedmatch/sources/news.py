@@ -63,7 +63,8 @@ def parse_news_lines(lines: DataFrame, line_col: str = "line",
     for i, (name, kind) in enumerate(NEWS_BRONZE_FIELDS):
         value = F.col(f"_r{i}")
         if kind != "STRING":
-            value = value.try_cast(kind.lower() if kind != "INT" else "int")
+            # A cast also takes Java's type suffixes and hexadecimal floats, which are no numbers in the feed.
+            value = F.when(~value.rlike(r"(?i)[0-9.][df]\s*$|0x"), value.try_cast(kind.lower()))
             bad.append(F.col(f"_r{i}").isNotNull() & value.isNull())
         typed.append(value.alias(name))
     width_ok = F.col("_n").isin(NEWS_NARROW_WIDTH, NEWS_WIDE_WIDTH)
@@ -79,12 +80,6 @@ def news_bronze(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*NEWS_BRONZE.fieldNames())
 
 
-def news_quarantine(lines: DataFrame) -> DataFrame:
-    """Lines that cannot be typed, unchanged, with the reason."""
-    parsed = parse_news_lines(lines)
-    return parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
-
-
 def read_landed_text(spark: SparkSession, path: str, glob: str = "*.{csv,CSV}") -> DataFrame:
     """Landed export files as (file, line_no, line) rows.
 
@@ -100,7 +95,7 @@ def read_landed_text(spark: SparkSession, path: str, glob: str = "*.{csv,CSV}")
 def explode_file_lines(files: DataFrame, text_col: str) -> DataFrame:
     """One row per ``\\n``-separated line of each file's text, 1-based, with no
     empty piece after a final newline."""
-    body = F.regexp_replace(F.col(text_col), r"\n$", "")
-    lines = F.when(F.col(text_col) == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
+    pieces = F.split(F.col(text_col), "\n", -1)
+    lines = F.slice(pieces, F.lit(1), F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int"))
     return (files.select("file", F.posexplode(lines).alias("pos", "line"))
             .select("file", (F.col("pos") + 1).cast(T.IntegerType()).alias("line_no"), "line"))

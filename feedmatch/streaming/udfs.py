@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import SparkSession
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
@@ -39,7 +38,3 @@ def cosine_batch(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 cosine_udf = pandas_udf(cosine_batch, DoubleType())
-
-
-def register(spark: SparkSession) -> None:
-    spark.udf.register("cosine_similarity", cosine_udf)
