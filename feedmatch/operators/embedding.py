@@ -116,76 +116,3 @@ def _embed_with_model(df: DataFrame, text_col: str, out_col: str, encoder,
             yield pa.RecordBatch.from_arrays(arrays, names=out_names)
 
     return df.mapInArrow(encode, out_schema)
-
-
-class OnnxSentenceEncoder:
-    """A sentence encoder exported to ONNX, with a ``tokenizers`` JSON file.
-
-    Token embeddings are mean-pooled over the attention mask and L2
-    normalized. A text longer than the model's window is encoded in
-    consecutive windows whose pooled vectors are averaged, weighted by their
-    token counts, so the whole text counts rather than a prefix.
-    """
-
-    def __init__(self, model_path: str, tokenizer_path: str, dim: int = EMBEDDING_DIM,
-                 max_tokens: int = 256, batch_size: int = 64):
-        self.model_path = model_path
-        self.tokenizer_path = tokenizer_path
-        self.dim = dim
-        self.max_tokens = max_tokens
-        self.batch_size = batch_size
-
-    def cache_key(self) -> str:
-        return f"onnx:{self.model_path}:{self.tokenizer_path}:{self.max_tokens}"
-
-    def load(self) -> "_OnnxModel":
-        return _OnnxModel(self)
-
-
-class _OnnxModel:
-    def __init__(self, spec: OnnxSentenceEncoder):
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        self.spec = spec
-        self.session = onnxruntime.InferenceSession(spec.model_path, providers=["CPUExecutionProvider"])
-        self.inputs = {i.name for i in self.session.get_inputs()}
-        self.tokenizer = Tokenizer.from_file(spec.tokenizer_path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-
-    def _windows(self, text: str) -> list[list[int]]:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        step = self.spec.max_tokens - 2
-        pieces = [ids[i:i + step] for i in range(0, len(ids), step)] or [[]]
-        cls_id = self.tokenizer.token_to_id("[CLS]")
-        sep_id = self.tokenizer.token_to_id("[SEP]")
-        if cls_id is None or sep_id is None:
-            return pieces
-        return [[cls_id] + p + [sep_id] for p in pieces]
-
-    def _pool(self, windows: list[list[int]]) -> np.ndarray:
-        width = max(len(w) for w in windows)
-        ids = np.zeros((len(windows), width), dtype=np.int64)
-        mask = np.zeros_like(ids)
-        for r, w in enumerate(windows):
-            ids[r, :len(w)] = w
-            mask[r, :len(w)] = 1
-        feeds = {"input_ids": ids, "attention_mask": mask}
-        if "token_type_ids" in self.inputs:
-            feeds["token_type_ids"] = np.zeros_like(ids)
-        hidden = self.session.run(None, feeds)[0]
-        summed = (hidden * mask[:, :, None]).sum(axis=1)
-        return summed / np.maximum(mask.sum(axis=1, keepdims=True), 1)
-
-    def encode(self, texts: list[str]) -> np.ndarray:
-        out = np.zeros((len(texts), self.spec.dim), dtype=np.float32)
-        for row, text in enumerate(texts):
-            windows = self._windows(text)
-            weights = np.array([len(w) for w in windows], dtype=np.float64)
-            pooled = np.concatenate([self._pool(windows[i:i + self.spec.batch_size])
-                                     for i in range(0, len(windows), self.spec.batch_size)])
-            vec = (pooled * weights[:, None]).sum(axis=0) / weights.sum()
-            norm = np.linalg.norm(vec)
-            out[row] = vec / norm if norm > 0 else vec
-        return out

@@ -40,7 +40,7 @@ def labelled_edits(edit_bronze: DataFrame, labels: DataFrame, encoder=None) -> D
     keys = labels.select(F.col("meta_id")).distinct()
     edits = edit_bronze.where(F.col("meta_id").isNotNull()).join(keys, "meta_id", "left_semi")
     edits = edits.select("meta_id", "title", "parsedcomment", "wiki",
-                         F.timestamp_seconds("timestamp").alias("event_time"))
+                         epoch_to_timestamp(F.col("timestamp")).alias("event_time"))
     edits = _one_per_key(with_edit_text(edits), "meta_id", ["wiki", "event_time", "edit_text"])
     return embed_text(edits, "edit_text", encoder=encoder).select(
         "meta_id", F.col("wiki").alias("edit_wiki"), F.col("event_time").alias("edit_time"),

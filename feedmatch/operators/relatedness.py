@@ -30,15 +30,16 @@ def pair_features(scored: DataFrame, wiki: str = WIKI) -> DataFrame:
         F.coalesce(F.col("edit_wiki") == F.lit(wiki), F.lit(False)).cast("double").alias("f_enwiki"))
 
 
-def holdout_split(label_id, folds: int = 5):
-    return F.when(F.pmod(F.xxhash64(label_id), F.lit(folds)) == 0, F.lit("test")).otherwise(F.lit("train"))
+def holdout_split(*pair, folds: int = 5):
+    """By the judged pair: repeated judgements of one pair stay on one side."""
+    return F.when(F.pmod(F.xxhash64(*pair), F.lit(folds)) == 0, F.lit("test")).otherwise(F.lit("train"))
 
 
 def relatedness_model(scored: DataFrame, max_iter: int = 50, reg: float = 0.01) -> DataFrame:
     """Train on the train split; return every judged label with its split,
     predicted probability of being related and predicted label."""
     judged = pair_features(scored).where(F.col("related").isNotNull())
-    judged = judged.withColumn("split", holdout_split(F.col("label_id")))
+    judged = judged.withColumn("split", holdout_split("event_id", "meta_id"))
     judged = judged.withColumn("label", F.col("related").cast("double"))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(judged)
     model = LogisticRegression(maxIter=max_iter, regParam=reg).fit(assembled.where(F.col("split") == "train"))

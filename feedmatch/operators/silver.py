@@ -3,7 +3,8 @@
 Two clocks are offered. ``source`` (the default) correlates by when things
 happened: the export's DATEADDED for news, the change timestamp for edits,
 so a replay gives the same answer. ``processing`` stamps
-``current_timestamp()`` instead, pairing records processed in the same hour.
+``current_timestamp()`` instead, pairing records processed in the same hour; a
+job of several steps passes one ``datetime`` for all of them.
 
 Filters and projections run before the embedding stage so that Catalyst
 pushes them into the scan and Python only sees the rows and columns it needs.
@@ -11,6 +12,8 @@ pushes them into the scan and Python only sees the rows and columns it needs.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +24,11 @@ from feedmatch.operators.embedding import embed_text
 from feedmatch.schemas import EDIT_SILVER, NEWS_SILVER
 
 
-def _clock(source_time: Column, clock: str) -> Column:
+def _clock(source_time: Column, clock: str | datetime) -> Column:
     if clock == "source":
         return source_time
+    if isinstance(clock, datetime):
+        return F.lit(clock)
     if clock == "processing":
         return F.current_timestamp()
     raise ValueError(f"clock must be 'source' or 'processing', not {clock!r}")

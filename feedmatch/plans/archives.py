@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from feedmatch.plans.inputs import table
 from feedmatch.sources import archives as A
 from feedmatch.schemas import NEWS_BRONZE
+from feedmatch.session import new_output_dir
 from feedmatch.sources.news import parse_news_lines
+from feedmatch.sources.tables import write_typed
 
 
 def archive_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +64,8 @@ def archive_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     The batch path from a request to bronze: each member's lines are typed
     as if the member had been extracted next to its archive, so ``file`` is
     the archive's folder plus the member name. Missing and unreadable
-    archives contribute no rows (see ``archive_load_report``).
+    archives contribute no rows (see ``archive_load_report``), and lines that
+    cannot be typed are kept beside the bronze rows with their reason.
     """
     manifest = A.archive_manifest(table(spark, folder, "archive_requests"))
     fetched = A.archive_fetch(manifest, table(spark, folder, "news_archives"))
@@ -70,5 +73,5 @@ def archive_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     lines = A.archive_extract(found).where(F.col("line").isNotNull())
     lines = lines.select(F.concat(F.regexp_replace("archive", "/[^/]*$", "/"), F.col("member")).alias("file"),
                          "line_no", "line")
-    parsed = parse_news_lines(lines)
-    return parsed.where(F.col("reason").isNull()).select(*NEWS_BRONZE.fieldNames())
+    bronze, _ = write_typed(parse_news_lines(lines), new_output_dir(spark, "archive_bronze"), NEWS_BRONZE.fieldNames())
+    return bronze

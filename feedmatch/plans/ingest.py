@@ -10,7 +10,7 @@ from feedmatch.schemas import EDIT_BRONZE_COLUMNS, NEWS_BRONZE
 from feedmatch.session import new_output_dir
 from feedmatch.sources import edits as E
 from feedmatch.sources.news import parse_news_lines
-from feedmatch.sources.tables import table_append, table_compact
+from feedmatch.sources.tables import table_compact, write_typed
 
 
 def news_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,12 +19,8 @@ def news_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     Writes the bronze and quarantine tables and returns the bronze table.
     """
     parsed = parse_news_lines(table(spark, folder, "news_lines"))
-    out = new_output_dir(spark, "news_landing_ingest")
-    bronze = parsed.where(F.col("reason").isNull()).select(*NEWS_BRONZE.fieldNames())
-    table_append(bronze, f"{out}/news_bronze")
-    table_append(parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason"),
-                 f"{out}/news_quarantine")
-    return spark.read.schema(bronze.schema).parquet(f"{out}/news_bronze")
+    bronze, _ = write_typed(parsed, new_output_dir(spark, "news_landing_ingest"), NEWS_BRONZE.fieldNames())
+    return bronze
 
 
 def news_corrupt_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,32 +50,22 @@ def edit_frame_ingest(spark: SparkSession, folder: str) -> DataFrame:
     Writes the bronze table and the quarantine of rejected frames, and
     returns the bronze table.
     """
-    classified = classified_frames(spark, folder)
-    out = new_output_dir(spark, "edit_frame_ingest")
-    bronze = E.accepted_edits(classified)
-    table_append(bronze, f"{out}/edit_bronze")
-    table_append(E.rejected_edits(classified), f"{out}/edit_quarantine")
-    return spark.read.schema(bronze.schema).parquet(f"{out}/edit_bronze")
+    bronze, _ = write_typed(classified_frames(spark, folder), new_output_dir(spark, "edit_frame_ingest"),
+                            ["frame_no", *EDIT_BRONZE_COLUMNS], raw="data")
+    return bronze
 
 
 def edit_bronze_append(spark: SparkSession, folder: str) -> DataFrame:
     """Newly captured frames appended to the existing edit bronze table.
 
-    The existing table (``wiki_edits``) is copied once to a table of this
-    run, then the accepted frames are appended to it with the existing
-    table's schema; nothing existing is rewritten. Rejects go to quarantine.
+    Only the new rows are written, with the existing table's types; the table
+    (``wiki_edits``) stays where it is and both are read as one. Rejected
+    frames are kept beside the new rows.
     """
-    existing = table(spark, folder, "wiki_edits")
-    out = new_output_dir(spark, "edit_bronze_append")
-    bronze = f"{out}/edit_bronze"
-    table_append(existing.select(*EDIT_BRONZE_COLUMNS), bronze)
+    existing = table(spark, folder, "wiki_edits").select(*EDIT_BRONZE_COLUMNS)
     classified = E.frames_to_classified(table(spark, folder, "edit_frames"))
-    current = spark.read.schema(existing.select(*EDIT_BRONZE_COLUMNS).schema).parquet(bronze).schema
-    new_rows = E.accepted_edits(classified, keep=()).select(
-        *[F.col(f.name).cast(f.dataType) for f in current.fields])
-    table_append(new_rows, bronze)
-    table_append(E.rejected_edits(classified), f"{out}/edit_quarantine")
-    return spark.read.schema(current).parquet(bronze)
+    added, _ = write_typed(classified, new_output_dir(spark, "edit_bronze_append"), EDIT_BRONZE_COLUMNS, raw="data")
+    return existing.union(added.select(*[F.col(f.name).cast(f.dataType) for f in existing.schema.fields]))
 
 
 def edit_bronze_compact(spark: SparkSession, folder: str, target_files: int = 8) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from feedmatch.config import LATENCY_BOUNDS_MS
 from feedmatch.operators import metrics as M
 from feedmatch.operators.profiles import delay_profile, late_rows
-from feedmatch.functions.timefuncs import iso_to_timestamp, stamp_to_timestamp
+from feedmatch.functions.timefuncs import epoch_to_timestamp, iso_to_timestamp, stamp_to_timestamp
 from feedmatch.operators.silver import wiki_filter
 from feedmatch.plans.inputs import classified_frames, edit_bronze_rows, table
-from feedmatch.session import new_output_dir
+from feedmatch.session import materialize, new_output_dir
 from feedmatch.sources import telemetry as TL
 from feedmatch.sources.news import parse_news_lines
 from feedmatch.sources.tables import table_append
@@ -19,6 +19,12 @@ from feedmatch.sources.tables import table_append
 WATERMARK_MS = 4 * 3600 * 1000
 
 
+def _measured_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """What the metrics need of each frame, written once: several metrics together
+    would otherwise read and parse the whole feed several times."""
+    return materialize(classified_frames(spark, folder).select("received_at", "reason", *M.RULE_COLUMNS), "measured_frames")
+
+
 def valid_record_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly share of edit messages passing every expectation, failures per rule."""
     return M.valid_record_rate(classified_frames(spark, folder))
@@ -41,18 +47,18 @@ def latency_p99_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def throughput_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly accepted edit events per second, silent hours as zero."""
-    return M.throughput_rate(classified_frames(spark, folder))
+    return M.throughput_rate(_measured_frames(spark, folder))
 
 
 def threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per hour and metric breaching its alert threshold."""
-    c = classified_frames(spark, folder)
+    c = _measured_frames(spark, folder)
     return M.threshold_alerts(M.valid_record_rate(c), M.latency_p99(M.latencies(c)), M.throughput_rate(c))
 
 
 def feed_health_report(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly edit-feed health with the number of breached thresholds."""
-    return M.feed_health(classified_frames(spark, folder))
+    return M.feed_health(_measured_frames(spark, folder))
 
 
 def listener_telemetry_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +96,7 @@ def _timed_edits(spark: SparkSession, folder: str) -> DataFrame:
     """English-wiki edits with change time and arrival time (meta_dt)."""
     edits = wiki_filter(edit_bronze_rows(spark, folder)).where(
         F.col("timestamp").isNotNull() & F.col("meta_dt").isNotNull())
-    return (edits.select(F.col("meta_id").alias("id"), F.timestamp_seconds("timestamp").alias("event_time"),
+    return (edits.select(F.col("meta_id").alias("id"), epoch_to_timestamp(F.col("timestamp")).alias("event_time"),
                          iso_to_timestamp(F.col("meta_dt")).alias("arrival"))
             .where(F.col("arrival").isNotNull()))
 
@@ -99,8 +105,8 @@ def watermark_late_rows(spark: SparkSession, folder: str, delay_ms: int = WATERM
     """Rows a four-hour watermark may drop from the streaming join, per feed:
     those more than the delay behind the latest event time of their feed
     among rows that arrived strictly earlier."""
-    news = late_rows(_timed_news(spark, folder), "file_modified", "event_time", delay_ms)
-    edits = late_rows(_timed_edits(spark, folder), "arrival", "event_time", delay_ms)
+    news = late_rows(materialize(_timed_news(spark, folder), "timed_news"), "file_modified", "event_time", delay_ms)
+    edits = late_rows(materialize(_timed_edits(spark, folder), "timed_edits"), "arrival", "event_time", delay_ms)
     cols = ["feed", "id", "event_time", "lag_ms"]
     return (news.withColumn("feed", F.lit("news")).select(*cols)
             .unionByName(edits.withColumn("feed", F.lit("edit")).select(*cols)))

@@ -14,7 +14,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,22 +42,19 @@ def archive_manifest(requests: DataFrame, stamps_col: str = "stamps", base_col:
                     F.concat(F.col(base_col), F.lit("/"), stamp, F.lit(ARCHIVE_SUFFIX)).alias("url")))
 
 
-def read_archive_store(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
-    """A folder of archives as a binary-file listing."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
-
-
 def archive_fetch(manifest: DataFrame, store: DataFrame) -> DataFrame:
     """One row per distinct requested url: status ``ok`` with the stored
     bytes, or ``missing`` with an error; bytes are returned unchanged."""
     wanted = manifest.select("stamp", "url").distinct()
-    stored = store.select(F.col("path").alias("url"), "length", "content", F.lit(True).alias("_found"))
-    joined = wanted.join(stored, "url", "left")
-    found = F.col("_found").isNotNull()
-    return joined.select(
-        "stamp", "url", F.when(found, F.lit("ok")).otherwise(F.lit("missing")).alias("status"),
-        "length", "content",
-        F.when(~found, F.concat(F.lit("no archive at "), F.col("url"))).alias("error"))
+    stored = store.select(F.col("path").alias("url"), "length", "content")
+    # The inner join can send the few requests to the store; what is missing is found by path alone,
+    # so the bytes of the store never move.
+    found = wanted.join(stored, "url").select(
+        "stamp", "url", F.lit("ok").alias("status"), "length", "content", F.lit(None).cast("string").alias("error"))
+    missing = wanted.join(store.select(F.col("path").alias("url")), "url", "left_anti").select(
+        "stamp", "url", F.lit("missing"), F.lit(None).cast("long"), F.lit(None).cast("binary"),
+        F.concat(F.lit("no archive at "), F.col("url")))
+    return found.union(missing)
 
 
 def extract_archive(path: str, content: bytes) -> pd.DataFrame:

@@ -8,6 +8,8 @@ streaming sink's commit log) stays untouched.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,6 +32,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_typed(parsed: DataFrame, path: str, columns: list[str], raw: str = "line") -> tuple[DataFrame, DataFrame]:
+    """Writes parsed rows in one pass over the feed, good and bad ones in folders of
+    their own; returns the good rows and the rejects. The ``raw`` text is kept for rejects only."""
+    bad = F.col("reason").isNotNull()
+    parsed.withColumn(raw, F.when(bad, F.col(raw))).withColumn("rejected", bad) \
+        .write.mode("errorifexists").partitionBy("rejected").parquet(path)
+    # The declared schema keeps an empty result readable.
+    schema = T.StructType(parsed.schema.fields + [T.StructField("rejected", T.BooleanType())])
+    stored = parsed.sparkSession.read.schema(schema).parquet(path)
+    return stored.where(~F.col("rejected")).select(*columns), stored.where("rejected").drop("rejected")
+
+
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -39,18 +53,18 @@ def table_publish(df: DataFrame, table: str, comment: str, properties: dict[str,
     """Create ``table`` (``namespace.name``) at ``location`` with a comment and
     table properties, fill it with ``df`` and return it read by name.
 
-    An existing definition under the same name is replaced; being an external
-    table, dropping it never deletes data.
+    The files are written first, so a failure leaves the old table in place. Being
+    an external table, replacing its definition never deletes data.
     """
     spark = df.sparkSession
     if "." in table:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     props = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in properties.items())
+    df.write.mode("errorifexists").parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet COMMENT {_quote(comment)} "
               f"TBLPROPERTIES ({props}) LOCATION {_quote(location)}")
-    df.write.insertInto(table)
     return spark.table(table)
 
 
