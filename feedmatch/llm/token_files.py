@@ -56,11 +56,17 @@ class Encoder:
 
     def __init__(self, model: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_str(model)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        # Byte-level models read bytes as printable characters: those that are printable stand for
+        # themselves, the others for the alphabet's remaining characters in order.
+        alphabet = pre_tokenizers.ByteLevel.alphabet()
+        others = [b for b in range(256) if chr(b) not in alphabet]
+        self._letters = dict(zip(others, sorted(c for c in alphabet if ord(c) > 255)))
+        self._plain = isinstance(self._tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel) and not self._tokenizer.normalizer
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -69,6 +75,14 @@ class Encoder:
         return [array(code, e.ids).tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Like ``_ids``; words of letters alone go straight to the tokenizer's model, as nothing splits them."""
+        code, tokenize = "H" if self.dtype.itemsize == 2 else "I", self._tokenizer.model.tokenize
+        mixed = [w for w in words if not (self._plain and w[1:].isalpha() and (w[0] == " " or w[0].isalpha()))]
+        ids = dict(zip(mixed, self._ids(mixed)))
+        return [ids[w] if w in ids else array(code, [t.id for t in tokenize(
+            w.encode().decode("latin-1").translate(self._letters))]).tobytes() for w in words]
+
     def _learn(self, pieces: set[str]) -> None:
         """Adds pieces to the known ones. A full stop or comma after a letter or
         digit is encoded on its own, so only the word before it is new."""
@@ -79,7 +93,7 @@ class Encoder:
         pieces = {p for p in pieces if p not in known}
         ended = [p for p in pieces if p[-1:] in (".", ",") and p[-2:-1].isalnum()]
         new = [p for p in pieces.difference(ended).union([p[:-1] for p in ended], ".,") if p not in known]
-        known.update(zip(new, self._ids(new)))
+        known.update(zip(new, self._word_ids(new)))
         known.update((p, known[p[:-1]] + known[p[-1]]) for p in ended)
 
     def encode(self, texts: list[str]) -> list[bytes]:
