@@ -56,18 +56,45 @@ def table_publish(df: DataFrame, table: str, comment: str, properties: dict[str,
     The files are written first, so a failure leaves the old table in place. Being
     an external table, replacing its definition never deletes data.
     """
-    spark = df.sparkSession
+    df.write.mode("errorifexists").parquet(location)
+    df.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
+    return register_table(df.sparkSession, table, df.schema, comment, properties, location)
+
+
+def register_table(spark: SparkSession, table: str, schema: T.StructType, comment: str, properties: dict[str, str],
+                   location: str, partition_by: str | None = None) -> DataFrame:
+    """Make the Parquet files at ``location``, or those that will come there, readable as ``table``."""
     if "." in table:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     props = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in properties.items())
-    df.write.mode("errorifexists").parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet COMMENT {_quote(comment)} "
+    parts = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {parts} COMMENT {_quote(comment)} "
               f"TBLPROPERTIES ({props}) LOCATION {_quote(location)}")
     return spark.table(table)
 
 
+def replace_partitions(df: DataFrame, table: str, partition: str, values: list[str], location: str) -> None:
+    """Make the partitions ``values`` of an external table hold exactly the rows of ``df``.
+
+    Only these rows are written, to the new folder ``location``; the table then points
+    there, and a partition without rows is dropped. Other partitions and all old files
+    stay as they are. A run that fails between the two statements can simply be repeated.
+    """
+    spark = df.sparkSession
+    df.write.mode("errorifexists").partitionBy(partition).parquet(location)
+    # At most one row per value given.
+    filled = {r[0] for r in df.sparkSession.read.schema(df.schema).parquet(location).select(partition).distinct().collect()}
+    if not filled <= set(values):
+        raise ValueError(f"rows outside the partitions to replace: {sorted(filled - set(values))[:5]}")
+    spec = lambda v: f"PARTITION ({partition} = {_quote(v)})"
+    if values:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(map(spec, values))}")
+    if filled:
+        spark.sql(f"ALTER TABLE {table} ADD " + " ".join(
+            f"{spec(v)} LOCATION {_quote(f'{location}/{partition}={v}')}" for v in sorted(filled)))
+
+
 def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
     rows = spark.sql(f"SHOW TBLPROPERTIES {table}").collect()
     return {r["key"]: r["value"] for r in rows}

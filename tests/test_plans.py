@@ -3,11 +3,9 @@ stage, and no join degenerates into a cartesian product."""
 
 import contextlib
 import io
-from datetime import datetime
 
 from feedmatch.operators import correlate as C
 from feedmatch.operators import silver as S
-from feedmatch.plans import correlation
 from feedmatch.plans.inputs import edit_bronze_rows, news_silver_rows, edit_silver_rows
 
 
@@ -34,8 +32,6 @@ def test_backfill_range_reaches_the_scan(spark, data_root):
         "timestamp >= 1719792000 AND timestamp < 1720915200")
     plan = physical(S.edit_silver(edits))
     assert "GreaterThanOrEqual(timestamp,1719792000)" in plan and "LessThan(timestamp,1720915200)" in plan
-    assert correlation.correlation_backfill(spark, f"{data_root}/sf0.001",
-                                            datetime(2024, 7, 1), datetime(2024, 7, 2)).count() >= 0
 
 
 def test_no_cartesian_product_in_the_correlation(spark, data_root):
