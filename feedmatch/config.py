@@ -8,6 +8,9 @@ WIKI = "enwiki"
 BUCKET_UNIT = "hour"
 WATERMARK_DELAY = "4 hours"
 
+# The live join spreads each hour over the square of this many tasks, and buffers each row this many times.
+STREAM_HOUR_SPLITS = 2
+
 # Default text encoder: signed feature hashing into this many dimensions.
 EMBEDDING_DIM = 384
 

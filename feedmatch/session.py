@@ -69,6 +69,27 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at, at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_shared_file(spark: SparkSession, path: str, data: bytes) -> None:
+    """A small file on any storage the cluster shares; an existing one is left as it is."""
+    at, store = _hadoop_path(spark, path)
+    if not store.exists(at):
+        out = store.create(at, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+
+
+def make_shared_folder(spark: SparkSession, path: str) -> None:
+    at, store = _hadoop_path(spark, path)
+    store.mkdirs(at)
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -99,15 +120,7 @@ def ship_code(spark: SparkSession) -> None:
         return
     data, digest = _package_zip()
     path = f"{shared_root(spark)}/_code/feedmatch-{digest}.zip"
-    jvm = sc._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        out = fs.create(hpath, True)
-        try:
-            out.write(bytearray(data))
-        finally:
-            out.close()
+    write_shared_file(spark, path, data)
     sc.addPyFile(path)
     _SHIPPED.add(sc.applicationId)
 

@@ -57,10 +57,18 @@ def table_publish(df: DataFrame, table: str, comment: str, properties: dict[str,
     an external table, replacing its definition never deletes data.
     """
     df.write.mode("errorifexists").parquet(location)
-    df.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
+    forget_table(df.sparkSession, table)
     return register_table(df.sparkSession, table, df.schema, comment, properties, location)
 
 
+def forget_table(spark: SparkSession, table: str) -> None:
+    """Free a table's name. Only for external tables, whose files stay."""
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType == "MANAGED":
+            raise ValueError(f"{table} is a managed table: dropping it would delete its data")
+        spark.sql(f"DROP TABLE {table}")
+
+
 def register_table(spark: SparkSession, table: str, schema: T.StructType, comment: str, properties: dict[str, str],
                    location: str, partition_by: str | None = None) -> DataFrame:
     """Make the Parquet files at ``location``, or those that will come there, readable as ``table``."""

@@ -7,12 +7,15 @@ import os
 import time
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
+import pytest
 
+from feedmatch.schemas import NEWS_FIELD_NAMES
 from feedmatch.sources import edits as E
 from feedmatch.sources import telemetry as TL
+from feedmatch.sources.tables import table_properties
 from feedmatch.streaming import layers as L
 from feedmatch.streaming.join import stream_bucket_join
+from feedmatch.streaming.pipeline import Pipeline, recorded
 from feedmatch.streaming.progress import state_profile
 
 
@@ -27,7 +30,8 @@ def write_batches(spark, folder, batches, schema):
     return os.path.join(folder, "*")
 
 
-def test_join_state_is_evicted_and_late_rows_dropped(spark, scratch):
+@pytest.mark.parametrize("splits", [1, 2])
+def test_join_state_is_evicted_and_late_rows_dropped(spark, scratch, splits):
     t0 = datetime(2024, 7, 14, 0, 10)
     offsets = [0, 10, 20, 30]
     news = [[(f"n{h}", t0 + timedelta(hours=h))] for h in offsets] + [[("late", t0 + timedelta(minutes=5))]]
@@ -37,14 +41,14 @@ def test_join_state_is_evicted_and_late_rows_dropped(spark, scratch):
     layout = L.Layout(f"{scratch}/out")
     left = L.read_table_stream(spark, news_glob, spark.read.parquet(news_glob).schema, max_files=1)
     right = L.read_table_stream(spark, edit_glob, spark.read.parquet(edit_glob).schema, max_files=1)
-    joined = stream_bucket_join(left, right, ["EventID"], ["title", "user"])
+    joined = stream_bucket_join(left, right, ["EventID"], ["title", "user"], salt=splits)
     query = L.sink(joined.select("EventID", "r_title"), layout, "pairs")
     L.await_all([query])
     pairs = sorted((r.EventID, r.r_title) for r in spark.read.parquet(layout.table("pairs")).collect())
     assert pairs == [("n0", "e0"), ("n10", "e10"), ("n20", "e20"), ("n30", "e30")]
     profile = state_profile(spark, [query]).orderBy("batch_id").collect()
-    assert max(r.state_rows for r in profile) <= 4
-    assert sum(r.rows_dropped_by_watermark for r in profile) == 2
+    assert max(r.state_rows for r in profile) <= 4 * splits
+    assert sum(r.rows_dropped_by_watermark for r in profile) == 2 * splits
 
 
 # Frames below are made up for the test.
@@ -60,28 +64,48 @@ def test_frame_stream_with_listener(spark, scratch):
                [(5, t, frame(5, "c", None)), (6, t, "event: ping\ndata: {}")]]
     schema = "frame_no bigint, received_at timestamp, frame string"
     frames = write_batches(spark, f"{scratch}/frames", batches, schema)
-    log = os.path.join(scratch, "listener.jsonl")
-    listener = TL.JsonLinesListener(log, spark.sparkContext.applicationId)
-    spark.streams.addListener(listener)
-    try:
-        layout = L.Layout(f"{scratch}/out")
-        L.await_all(L.start_edit_bronze(spark, layout, frames, max_files=1))
-        deadline = time.time() + 20
-        while time.time() < deadline:
-            text = open(log).read() if os.path.exists(log) else ""
-            if text.count("query_terminated") >= 2:
-                break
-            time.sleep(0.5)
-    finally:
-        spark.streams.removeListener(listener)
+    layout = L.Layout(f"{scratch}/out")
+    with recorded(spark, f"{scratch}/telemetry") as done:
+        done += L.start_edit_bronze(spark, layout, frames, max_files=1)
+        L.await_all(done)
     bronze = spark.read.parquet(layout.table("edit_bronze"))
     batch = E.accepted_edits(E.frames_to_classified(spark.read.parquet(frames)))
     assert sorted(map(tuple, bronze.collect())) == sorted(map(tuple, batch.collect()))
     rejects = spark.read.parquet(layout.table("edit_quarantine")).collect()
     assert [(r.frame_no, r.reason) for r in rejects] == [(4, "not_json_object")]
-    lines = [(i + 1, line) for i, line in enumerate(open(log).read().splitlines())]
-    records = TL.telemetry_records(spark.createDataFrame(lines, "line_no bigint, line string"))
-    summary = TL.run_summary(records.withColumn("ts", F.try_to_timestamp("timestamp"))).collect()
+    log = spark.read.text(f"{scratch}/telemetry").withColumnRenamed("value", "line")
+    summary = TL.run_summary(TL.distinct_records(log)).collect()
     assert len(summary) == 2
     assert sorted(r.input_rows for r in summary) == [6, 6]
     assert all(r.triggers >= 3 and not r.failed for r in summary)
+
+
+def test_running_pipeline(spark, scratch):
+    place = "Oslo harbour"
+    fields = {"GLOBALEVENTID": "1", "Actor1Name": place, "ActionGeo_Fullname": place, "DATEADDED": "20240714101500"}
+    os.makedirs(f"{scratch}/landing")
+    with open(f"{scratch}/landing/a.export.CSV", "w") as out:
+        out.write("\t".join(fields.get(name, "") for name in NEWS_FIELD_NAMES) + "\nbroken\n")
+    t = datetime(2024, 7, 14, 10, 16)
+    frames = write_batches(spark, f"{scratch}/frames", [[
+        (1, t, frame(1, place, 1720952100)), (2, t, frame(2, place, 1720959300)),
+        (3, t + timedelta(hours=2), frame(3, "x", 1720959300)), (4, t + timedelta(hours=9), ": end")]],
+        "frame_no bigint, received_at timestamp, frame string")
+    pipeline = Pipeline(spark, L.Layout(f"{scratch}/out"), f"{scratch}/landing", frames_dir=frames)
+    name = f"live_{os.path.basename(scratch).replace('-', '_')}"
+    pipeline.publish(name)
+    queries = pipeline.start("1 second")
+    assert all(q.isActive for q in queries)
+    with pytest.raises(RuntimeError):
+        pipeline.start()
+    pipeline.stop()
+    pipeline.drain()  # goes on from the checkpoints, wherever the live run stopped
+    pipeline.drain()  # no new input: nothing changes
+    spark.sql(f"REFRESH TABLE {name}.correlated_events")
+    gold = spark.table(f"{name}.correlated_events").collect()
+    assert [(r.EventID, r.title, r.event_time) for r in gold] == [("1", place, datetime(2024, 7, 14, 10, 15))]
+    assert table_properties(spark, f"{name}.news_silver")["quality"] == "silver"
+    late = {r.query_name: r.late_rows for r in pipeline.late_rows().collect()}
+    assert late["correlated_events"] == 0
+    alerts = spark.read.parquet(pipeline.layout.table("feed_alerts")).where("metric = 'events_per_second'")
+    assert sorted((r.window_start.hour, r.value) for r in alerts.collect()) == [(10, 2 / 3600), (11, 0.0), (12, 1 / 3600)]
