@@ -45,6 +45,11 @@ REMEMBERED_PIECES = 500_000
 #: A space inside a longer stretch of white space, where a text can't be cut.
 _WIDE_GAP = re.compile(r" (?=\s|\Z)(?<=\s )")
 
+#: How byte-level tokenizers split a text: English endings, then letters, digits or symbols, each with the space before.
+_PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?[0-9]+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
+#: Characters that Python and the tokenizer are sure to class alike; other texts are left to the tokenizer.
+_COMMON = re.compile(r"[\t\n\r -~\u00C0-\u024F]+")
+
 
 class Encoder:
     """Encodes texts with a tokenizer, each distinct piece once.
@@ -61,40 +66,44 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(model)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._code = "H" if self.dtype.itemsize == 2 else "I"
         # Byte-level models read bytes as printable characters: those that are printable stand for
         # themselves, the others for the alphabet's remaining characters in order.
         alphabet = pre_tokenizers.ByteLevel.alphabet()
         others = [b for b in range(256) if chr(b) not in alphabet]
         self._letters = dict(zip(others, sorted(c for c in alphabet if ord(c) > 255)))
-        self._plain = isinstance(self._tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel) and not self._tokenizer.normalizer
+        self._model = self._tokenizer.model
+        split = self._tokenizer.pre_tokenizer
+        self._plain = (isinstance(split, pre_tokenizers.ByteLevel) and split.use_regex and not split.add_prefix_space
+                       and not self._tokenizer.normalizer)
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        code = "H" if self.dtype.itemsize == 2 else "I"
-        return [array(code, e.ids).tobytes()
+        return [array(self._code, e.ids).tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """Like ``_ids``; words of letters alone go straight to the tokenizer's model, as nothing splits them."""
-        code, tokenize = "H" if self.dtype.itemsize == 2 else "I", self._tokenizer.model.tokenize
-        mixed = [w for w in words if not (self._plain and w[1:].isalpha() and (w[0] == " " or w[0].isalpha()))]
-        ids = dict(zip(mixed, self._ids(mixed)))
-        return [ids[w] if w in ids else array(code, [t.id for t in tokenize(
-            w.encode().decode("latin-1").translate(self._letters))]).tobytes() for w in words]
+    def _part_ids(self, part: str) -> bytes:
+        """The ids of a part that the tokenizer would not split further, straight from its model."""
+        if part[0] == " " < part[-1] and part.isascii():  # the common case: only the space reads differently
+            letters = self._letters[32] + part[1:]
+        else:
+            letters = part.encode().decode("latin-1").translate(self._letters)
+        return array(self._code, [t.id for t in self._model.tokenize(letters)]).tobytes()
 
     def _learn(self, pieces: set[str]) -> None:
-        """Adds pieces to the known ones. A full stop or comma after a letter or
-        digit is encoded on its own, so only the word before it is new."""
+        """Adds pieces to the known ones, and the parts that they share with others."""
         if len(self._known) > REMEMBERED_PIECES:
             self._known, self._older = {}, self._known
         known, older = self._known, self._older
         known.update([(p, older[p]) for p in pieces if p in older])
-        pieces = {p for p in pieces if p not in known}
-        ended = [p for p in pieces if p[-1:] in (".", ",") and p[-2:-1].isalnum()]
-        new = [p for p in pieces.difference(ended).union([p[:-1] for p in ended], ".,") if p not in known]
-        known.update(zip(new, self._word_ids(new)))
-        known.update((p, known[p[:-1]] + known[p[-1]]) for p in ended)
+        new = [p for p in pieces if p not in known]
+        parts = {p: _PARTS.findall(p) for p in new if self._plain and _COMMON.fullmatch(p)}
+        for part in {x for found in parts.values() for x in found if x not in known}:
+            known[part] = self._part_ids(part)
+        known.update([(p, b"".join([known[x] for x in found])) for p, found in parts.items()])
+        others = [p for p in new if p not in parts]
+        known.update(zip(others, self._ids(others)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the bytes of an array of ``dtype``."""
