@@ -11,7 +11,9 @@ Neighbouring strings with one anchor form a run, and runs are settled in two ste
 2. What is left are the edges of repeated passages. Their suffixes are dealt out by
    their leading bytes with splitters that Spark samples; a suffix and its equals
    share a bucket, so no comparison has to cross a boundary. Buckets sort the strings
-   of each run and compare neighbours.
+   of each run and compare neighbours. Where a suffix is so common that its strings
+   would fill a task (the end of a licence that many texts continue differently), each
+   string is hashed instead and dealt out by that hash, one per task and distinct string.
 
 Defined cases: NULL is an empty text; texts shorter than ``length`` stay whole;
 stored copies of a row count as texts of their own; an empty table gives an empty
@@ -30,20 +32,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmatch.llm.common import materialize_and_free, prepare_workers, read_input
-from feedmatch.llm.passages import BUCKET_BYTES, _bucket, covered
+from feedmatch.llm.passages import BUCKET_BYTES, _bucket
 
 LENGTH = 400
 RUNS_AT_ONCE = 1 << 19
 STRINGS_AT_ONCE = 1 << 17
+#: Hashed strings are dealt out this much finer than texts.
+STRING_BUCKETS = 4
 _ODD, _BASE = np.uint64(0x9E3779B97F4A7C15), 0xD6E8FEB86659FD93
 _PLACE_BITS = np.uint64(28)
 
 #: A run: hashes of half a string and of the whole run, its text, first byte, size in bytes and anchor,
 #: and whether equal runs were seen already.
 _RUN = np.dtype([("half", "<u8"), ("whole", "<u8"), ("text", "<i8"), ("at", "<u4"), ("size", "<u4"), ("anchor", "<u4"), ("seen", "u1")])
-#: What becomes of it.
-REMOVE, COMPARE, SHOW = 0, 1, 2
+#: What becomes of it: cut out, compared by its bytes, or shown to those that are; the last two by hashes for common suffixes.
+REMOVE, COMPARE, SHOW, COMPARE_HASHES, SHOW_HASHES = range(5)
+#: A string: its hash, text and first byte, and whether it is known to be repeated.
+_STRING = np.dtype([("hash", "<u8"), ("text", "<i8"), ("at", "<u4"), ("seen", "u1")])
 _PACKED = "bucket int, settled boolean, runs binary"
+_SHOWN = pa.schema([("suffix", pa.binary()), ("run", pa.binary()), ("anchor", pa.int64()), ("uid", pa.int64()), ("at", pa.int64()),
+                    ("open", pa.bool_()), ("bucket", pa.int32()), ("settled", pa.bool_()), ("runs", pa.binary())])
 
 
 @lru_cache(maxsize=1)
@@ -71,6 +79,15 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def _hasher(text: bytes):
+    """A function for the hashes of the parts of a text from each ``a`` to ``b``."""
+    n = len(text)
+    _Powers.reach(n + 1)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(_byte_values()[np.frombuffer(text, np.uint8)] * _Powers.up[:n], out=sums[1:])
+    return lambda a, b: _mixed((sums[b] - sums[a]) * _Powers.down[a])
+
+
 def runs_of(text: bytes, length: int, uid: int) -> np.ndarray:
     """The runs of a text: strings that begin side by side and share an anchor."""
     n, half = len(text), length // 2
@@ -89,10 +106,7 @@ def runs_of(text: bytes, length: int, uid: int) -> np.ndarray:
     anchors = (np.minimum(behind[:count], ahead[half:half + count]) & mask).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
     last = np.append(first[1:], count) - 1
-    _Powers.reach(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_byte_values()[np.frombuffer(text, np.uint8)] * _Powers.up[:n], out=sums[1:])
-    part = lambda a, b: _mixed((sums[b] - sums[a]) * _Powers.down[a])
+    part = _hasher(text)
     runs, anchor = np.zeros(len(first), _RUN), anchors[first]
     runs["half"] = part(anchor, anchor + half)
     runs["at"], runs["size"], runs["anchor"], runs["text"] = first, last - first + length, anchor - first, uid
@@ -116,6 +130,19 @@ def _groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(new), np.cumsum(new) - 1
 
 
+def _removed(texts: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """Runs to cut out for repeated strings at these places; strings that begin side by side make one."""
+    runs = np.zeros(len(texts), _RUN)
+    if len(texts):
+        order = np.lexsort((places, texts))
+        texts, places = texts[order], places[order].astype(np.int64)
+        first = np.flatnonzero(np.concatenate([[True], (texts[1:] != texts[:-1]) | (places[1:] > places[:-1] + 1)]))
+        runs = runs[:len(first)]
+        runs["text"], runs["at"] = texts[first], places[first]
+        runs["size"] = places[np.append(first[1:], len(texts)) - 1] - places[first] + length
+    return runs
+
+
 def _ask(length: int, buckets: int):
     """Runs of all texts, by half hash. Of runs that a task sees twice one is sent; the others are settled."""
     def settle(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -145,8 +172,9 @@ def _ask(length: int, buckets: int):
     return run
 
 
-def _decide(buckets: int):
-    """Over packed runs of one bucket at a time: which to remove, and which to compare byte by byte."""
+def _decide(length: int, buckets: int, most: int):
+    """Over packed runs of one bucket at a time: which to remove, and which to compare. Runs that share
+    half a string are compared by hashes if they have more than ``most`` strings."""
     def settle(held: list[bytes]) -> Iterator[pa.RecordBatch]:
         runs = np.frombuffer(b"".join(held), _RUN)
         if not len(runs):
@@ -156,10 +184,13 @@ def _decide(buckets: int):
         repeated = ((np.bincount(group) > 1) | np.logical_or.reduceat(runs["seen"] > 0, first))
         _, half = _groups(runs["half"][first])
         open_ones = np.bincount(half, ~repeated) > 0
-        compared = first[(open_ones & (np.bincount(half) > 1))[half]]
+        chosen = (open_ones & (np.bincount(half) > 1))[half]
+        compared = first[chosen]
+        common = (np.bincount(half, runs["size"][first].astype(np.int64) - length + 1) > most)[half[chosen]]
         removed, asked = runs[repeated[group]].copy(), runs[compared].copy()
         removed["seen"] = REMOVE
-        asked["seen"] = np.where(repeated[group[compared]], SHOW, COMPARE)
+        asked["seen"] = np.where(repeated[group[compared]], np.where(common, SHOW_HASHES, SHOW),
+                                 np.where(common, COMPARE_HASHES, COMPARE))
         both = np.concatenate([removed, asked])
         yield from _packed(both, _bucket(both["text"], buckets), True)
 
@@ -199,17 +230,73 @@ def _with_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int | N
         yield out
 
 
-def _show(length: int):
-    """The bytes of the runs that have to be compared."""
+def _repeated(held: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """What to cut out for the strings that are repeated among these, and one of each distinct string."""
+    strings = np.concatenate(held)
+    strings = strings[np.argsort(strings["hash"], kind="stable")]
+    first, group = _groups(strings["hash"])
+    repeated = (np.bincount(group) > 1) | np.logical_or.reduceat(strings["seen"] > 0, first)
+    new = strings[repeated[group] & (strings["seen"] == 0)]
+    one_each = strings[first]
+    one_each["seen"] = repeated
+    return _removed(new["text"], new["at"], length), one_each
+
+
+def _show(length: int, buckets: int):
+    """Of the runs that have to be compared their bytes, or for common suffixes the hashes of their strings."""
+    def table(columns: dict[str, pa.Array], n: int) -> pa.RecordBatch:
+        return pa.record_batch([columns[f.name] if f.name in columns else pa.nulls(n, f.type) for f in _SHOWN], schema=_SHOWN)
+
+    def settle(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        removed, strings = _repeated(held, length)
+        for batch in (*_packed(removed, _bucket(removed["text"], buckets), True),
+                      *_packed(strings, _bucket(strings["hash"], STRING_BUCKETS * buckets), False)):
+            yield table(dict(zip(batch.schema.names, batch.columns)), batch.num_rows)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
         for texts in _with_runs(batches):
-            rows = [(text[at + anchor:at + anchor + length // 2], text[at:at + size], anchor, uid, at, seen == COMPARE)
-                    for uid, _, text, runs in texts
-                    for _, _, _, at, size, anchor, seen in runs[runs["seen"] != REMOVE].tolist()]
+            rows = []
+            for uid, _, text, runs in texts:
+                rows += [(text[at + anchor:at + anchor + length // 2], text[at:at + size], anchor, uid, at, seen == COMPARE)
+                         for _, _, _, at, size, anchor, seen in runs[(runs["seen"] == COMPARE) | (runs["seen"] == SHOW)].tolist()]
+                runs = runs[runs["seen"] >= COMPARE_HASHES]
+                if not len(runs):
+                    continue
+                sizes = runs["size"].astype(np.int64) - length + 1
+                places = np.repeat(runs["at"] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                strings = np.zeros(len(places), _STRING)
+                strings["hash"], strings["text"], strings["at"] = _hasher(text)(places, places + length), uid, places
+                strings["seen"] = np.repeat(runs["seen"] == SHOW_HASHES, sizes)
+                held.append(strings)
+                count += len(strings)
+                if count >= RUNS_AT_ONCE:
+                    yield from settle(held)
+                    held, count = [], 0
             if rows:
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (
-                    pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.bool_()))],
-                    names=["suffix", "run", "anchor", "uid", "at", "open"])
+                yield table({f.name: pa.array(c, f.type) for c, f in zip(zip(*rows), _SHOWN)}, len(rows))
+        if held:
+            yield from settle(held)
+
+    return run
+
+
+def _count(length: int, buckets: int):
+    """Over packed strings of one bucket at a time: what to cut out for those that several tasks sent."""
+    def settle(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if held:
+            removed, _ = _repeated(held, length)
+            yield from _packed(removed, _bucket(removed["text"], buckets), True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held = None, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["bucket"] != current:
+                    yield from settle(held)
+                    current, held = row["bucket"], []
+                held.append(np.frombuffer(row["runs"], _STRING))
+        yield from settle(held)
 
     return run
 
@@ -239,13 +326,9 @@ def _compare(length: int, buckets: int):
         same = data[order][1:] == data[order][:-1]
         found = np.zeros(len(data), bool)
         found[order] = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-        out = []
-        for i in np.unique(owner[found]):
-            _, run, _, uid, at, is_open = rows[i]
-            if is_open:
-                out += [(0, 0, uid, at + a, b - a, 0, REMOVE)
-                        for a, b in covered(place[found & (owner == i)], len(run), length)]
-        runs = np.array(out, _RUN)
+        uid, at, is_open = (np.array(c) for c in list(zip(*rows))[3:])
+        found &= is_open[owner]
+        runs = _removed(uid[owner[found]], (at[owner] + place)[found], length)
         yield from _packed(runs, _bucket(runs["text"], buckets), True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,7 +375,7 @@ def cut_repeated_bytes(docs: DataFrame, text: str = "text", key: str = "doc_id",
     buckets = max(1, math.ceil(size / BUCKET_BYTES))
     asked = texts.select("uid", "text").mapInArrow(_ask(length, buckets), _PACKED)
     decided = materialize_and_free(asked.repartition(buckets, "bucket").sortWithinPartitions("bucket")
-                          .mapInArrow(_decide(buckets), _PACKED), "decided_runs").drop("settled")
+                          .mapInArrow(_decide(length, buckets, STRINGS_AT_ONCE), _PACKED), "decided_runs").drop("settled")
     placed = texts.select(F.pmod(F.shiftright("uid", 3), F.lit(buckets)).cast("int").alias("bucket"),
                           F.lit(None).cast("binary").alias("runs"), "uid", "key", "text")
 
@@ -301,10 +384,15 @@ def cut_repeated_bytes(docs: DataFrame, text: str = "text", key: str = "doc_id",
         return both.repartition(buckets, "bucket").sortWithinPartitions("bucket", F.col("runs").isNull())
 
     shown = materialize_and_free(met(decided).mapInArrow(
-        _show(length), "suffix binary, run binary, anchor long, uid long, at long, open boolean"), "compared_runs")
-    compared = materialize_and_free(shown.repartitionByRange(buckets, "suffix").sortWithinPartitions("suffix").mapInArrow(
-        _compare(length, buckets), _PACKED), "compared_edges").drop("settled")
-    return met(decided.union(compared)).mapInArrow(
+        _show(length, buckets), f"suffix binary, run binary, anchor long, uid long, at long, open boolean, {_PACKED}"), "compared_runs")
+    edges = shown.where(F.col("suffix").isNotNull()).select("suffix", "run", "anchor", "uid", "at", "open")
+    compared = edges.repartitionByRange(buckets, "suffix").sortWithinPartitions("suffix").mapInArrow(
+        _compare(length, buckets), _PACKED)
+    strings = shown.where(~F.col("settled")).select("bucket", "settled", "runs")
+    counted = strings.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_count(length, buckets), _PACKED)
+    found = materialize_and_free(compared.union(counted), "compared_edges").union(
+        shown.where("settled").select("bucket", "settled", "runs")).drop("settled")
+    return met(decided.union(found)).mapInArrow(
         _cut, "key long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>")
 
 

@@ -2,7 +2,7 @@ import hashlib
 import random
 from collections import Counter
 
-from feedmatch.llm import passages
+from feedmatch.llm import passages, suffixes
 from feedmatch.llm.suffixes import cut_repeated_bytes, distinct_bytes
 
 
@@ -47,3 +47,22 @@ def test_shared_passages_of_every_length(spark, monkeypatch):
     table = spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, bucket int")
     assert found(cut_repeated_bytes(table, length=48).collect()) == plain(docs, 48)
     assert cut_repeated_bytes(table.limit(0)).count() == 0
+
+
+def test_common_line_between_different_texts(spark, monkeypatch):
+    """However many texts share a line, the strings at its edges are not gathered in one place."""
+    monkeypatch.setattr(suffixes, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(suffixes, "STRINGS_AT_ONCE", 1_000)
+    tables, write = {}, suffixes.materialize_and_free
+    monkeypatch.setattr(suffixes, "materialize_and_free", lambda df, label: tables.setdefault(label, write(df, label)))
+    rng = random.Random(8)
+    make = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    line, ends = make(60), [make(30) for _ in range(40)]
+    docs = [(i, make(80) + rng.choice(ends)[rng.randrange(30):] + line + rng.choice(ends)[:rng.randrange(30)] + make(80)) for i in range(600)]
+    docs += [(600 + i, docs[i][1][40:]) for i in range(20)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    assert found(cut_repeated_bytes(table, length=48).collect()) == plain(docs, 48)
+    strings = Counter()
+    for r in tables["compared_runs"].where("suffix is not null").collect():
+        strings[bytes(r.suffix)] += len(r.run) - 47
+    assert max(strings.values(), default=0) <= 1_000
