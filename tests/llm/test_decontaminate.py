@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+from feedmatch.llm import decontaminate
 from feedmatch.llm.decontaminate import drop_contaminated, find_items
 
 
@@ -67,3 +68,16 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 5]
     assert find_items(docs.limit(0), items).count() == find_items(docs, items.limit(0)).count() == 0
+
+
+def test_only_shared_shingles_leave_the_documents(spark, monkeypatch):
+    tables, write = {}, decontaminate.materialize
+    monkeypatch.setattr(decontaminate, "materialize", lambda df, label: tables.setdefault(label, write(df, label)))
+    rng = random.Random(5)
+    make = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    items = [(i, make(50)) for i in range(100)]
+    docs = [(i, f"{make(500)} {items[i][1]} {make(500)}") for i in range(20)]
+    rows = find_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                      spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.key, r.item_id, r.similarity, r.start_word) for r in rows) == [(i, i, 1.0, 500) for i in range(20)]
+    assert 20 * 46 <= tables["shared_shingles"].count() < 20 * 46 + 0.05 * 20 * 1000
