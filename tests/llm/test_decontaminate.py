@@ -51,9 +51,8 @@ def test_edited_passages(spark):
                       spark.createDataFrame(items, "item_id long, text string")).collect()
     found = {(r.key, r.item_id): r.similarity for r in rows}
     similar = {p for p, s in truth.items() if s >= 0.8}
-    assert set(found) <= similar
-    assert len(set(found) & similar) >= 0.98 * len(similar) > 50
-    assert all(abs(found[p] - truth[p]) < 0.1 for p in found)
+    assert len(similar) > 50
+    assert found == {p: truth[p] for p in similar}
 
 
 def test_odd_rows(spark):
@@ -81,3 +80,14 @@ def test_only_shared_shingles_leave_the_documents(spark, monkeypatch):
                       spark.createDataFrame(items, "item_id long, text string")).collect()
     assert sorted((r.key, r.item_id, r.similarity, r.start_word) for r in rows) == [(i, i, 1.0, 500) for i in range(20)]
     assert 20 * 46 <= tables["shared_shingles"].count() < 20 * 46 + 0.05 * 20 * 1000
+
+
+def test_window_between_two_aligned_ones(spark):
+    """Words inserted in the middle shift both halves; the best window lies between their two alignments."""
+    words = [f"w{i}" for i in range(100)]
+    text = " ".join([f"x{i}" for i in range(33)] + words[3:50] + [f"y{i}" for i in range(5)] + words[50:97] + [f"z{i}" for i in range(33)])
+    best = best_similarity(text, " ".join(words))
+    assert best > 0.8
+    rows = find_items(spark.createDataFrame([(1, text)], "doc_id long, text string"),
+                      spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")).collect()
+    assert [r.similarity for r in rows] == [best]
