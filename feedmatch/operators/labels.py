@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmatch.config import SIMILARITY_THRESHOLD, WIKI
+from feedmatch.functions.timefuncs import epoch_to_timestamp
 from feedmatch.functions.vectors import cosine_similarity
 from feedmatch.operators.embedding import embed_text
 from feedmatch.operators.silver import with_edit_text, with_news_text
