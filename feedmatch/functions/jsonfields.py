@@ -15,11 +15,13 @@ _VARIANT_TYPES = {"string": "STRING", "bigint": "BIGINT", "boolean": "BOOLEAN"}
 def parse(text: Column) -> Column:
     """Parsed VARIANT, or NULL when the text is not one valid JSON value.
 
-    The parser stops after the first value. As the only element of an array,
-    a value with anything behind it is no longer valid.
+    The parser stops after the first value, so the text is parsed as the first of two
+    elements. The second one is the text's own hash, which no text can hold: unless it is
+    found right behind the first, the text was more or less than one value.
     """
-    only = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(only, "$[1]", "variant").isNull(), F.try_variant_get(only, "$[0]", "variant"))
+    own = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), own.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == own, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def is_object(text: Column, parsed: Column) -> Column:

@@ -35,3 +35,10 @@ def iso_to_timestamp(text: Column) -> Column:
 def time_bucket(ts: Column, unit: str = "hour") -> Column:
     """Floor a timestamp to the start of its tumbling ``unit`` window."""
     return F.date_trunc(unit, ts)
+
+
+def latency_ms(received: Column, seconds: Column) -> Column:
+    """Milliseconds from a change (epoch seconds, however far off) to its capture, as a double."""
+    exact = F.unix_millis(received) - seconds * 1000
+    return F.when(seconds.between(-10**14, 10**14), exact.cast("double")).otherwise(
+        F.unix_millis(received) - seconds.cast("double") * 1000)

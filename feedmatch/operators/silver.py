@@ -34,18 +34,18 @@ def _clock(source_time: Column, clock: str | datetime) -> Column:
     raise ValueError(f"clock must be 'source' or 'processing', not {clock!r}")
 
 
-def news_project(bronze: DataFrame, clock: str = "source") -> DataFrame:
-    """EventID and four fields unchanged, plus the correlation event_time."""
+def news_project(bronze: DataFrame, clock: str = "source", keep: tuple[str, ...] = ()) -> DataFrame:
+    """EventID and four fields unchanged, plus the correlation event_time; ``keep`` columns first."""
     return bronze.select(
-        F.col("GLOBALEVENTID").alias("EventID"), "EventCode", "Actor1Name",
+        *keep, F.col("GLOBALEVENTID").alias("EventID"), "EventCode", "Actor1Name",
         "ActionGeo_Fullname", "SOURCEURL",
         _clock(stamp_to_timestamp(F.col("DATEADDED")), clock).alias("event_time"))
 
 
-def edit_project(bronze: DataFrame, clock: str = "source") -> DataFrame:
-    """Title, user, change time, wiki and comment, plus the correlation event_time."""
+def edit_project(bronze: DataFrame, clock: str = "source", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Title, user, change time, wiki and comment, plus the correlation event_time; ``keep`` columns first."""
     ts = epoch_to_timestamp(F.col("timestamp"))
-    return bronze.select("title", "user", ts.alias("timestamp"), "wiki", "parsedcomment",
+    return bronze.select(*keep, "title", "user", ts.alias("timestamp"), "wiki", "parsedcomment",
                          _clock(ts, clock).alias("event_time"))
 
 

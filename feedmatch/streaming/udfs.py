@@ -2,17 +2,20 @@
 
 Used where pairs stream through one at a time (the stream-stream join): it
 scores a whole Arrow batch of pairs with one NumPy reduction, with the same
-rules as ``functions.vectors.cosine_similarity``. It is also registered for
-SQL under the name ``cosine_similarity``.
+rules as ``functions.vectors.cosine_similarity``. ``register_cosine`` makes it
+callable from SQL.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import SparkSession
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+from feedmatch.session import ship_code
+
 
 def cosine_batch(a: pd.Series, b: pd.Series) -> pd.Series:
     out = np.full(len(a), np.nan)
@@ -38,3 +41,9 @@ def cosine_batch(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 cosine_udf = pandas_udf(cosine_batch, DoubleType())
+
+
+def register_cosine(spark: SparkSession, name: str = "cosine_similarity") -> None:
+    """Make ``name(a, b)`` available to SQL in this session."""
+    ship_code(spark)
+    spark.udf.register(name, cosine_udf)

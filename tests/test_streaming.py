@@ -14,6 +14,7 @@ from feedmatch.sources import edits as E
 from feedmatch.sources import telemetry as TL
 from feedmatch.sources.tables import table_properties
 from feedmatch.streaming import layers as L
+from feedmatch.streaming.incidents import incidents
 from feedmatch.streaming.join import stream_bucket_join
 from feedmatch.streaming.pipeline import Pipeline, recorded
 from feedmatch.streaming.progress import state_profile
@@ -107,5 +108,10 @@ def test_running_pipeline(spark, scratch):
     assert table_properties(spark, f"{name}.news_silver")["quality"] == "silver"
     late = {r.query_name: r.late_rows for r in pipeline.late_rows().collect()}
     assert late["correlated_events"] == 0
+    audit = {r.table_name: (r.quality, r.rows_read, r.rows_stored) for r in pipeline.audit(name).collect()}
+    assert audit == {"news_bronze": ("bronze", 2, 1), "edit_bronze": ("bronze", 4, 3), "news_silver": ("silver", 1, 1),
+                     "edit_silver": ("silver", 3, 3), "correlated_events": ("gold", 4, 1)}
+    found = {(r.opened_at.hour, r.closed_at, r.hours) for r in incidents(spark, pipeline.layout).collect() if r.metric == "events_per_second"}
+    assert found == {(10, None, 3)}
     alerts = spark.read.parquet(pipeline.layout.table("feed_alerts")).where("metric = 'events_per_second'")
     assert sorted((r.window_start.hour, r.value) for r in alerts.collect()) == [(10, 2 / 3600), (11, 0.0), (12, 1 / 3600)]
