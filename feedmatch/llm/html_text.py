@@ -7,13 +7,14 @@ an article. A decision tree, trained on the small table below, tells text from
 boilerplate.
 
 Defined cases: a NULL or empty page has an empty text; pages without markup are one
-block; repeated rows are all read; an empty table gives an empty result; extra
+block; pages of any length and nesting are read whole; repeated rows are all read; an empty table gives an empty result; extra
 columns don't matter.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -31,7 +32,11 @@ LABELLED_BLOCKS = (
     (8, 0.0, 5, 1.0, 60, 0.0, 0, 1, 1), (60, 0.0, 8, 0.0, 90, 0.1, 0, 1, 1), (3, 0.0, 90, 0.0, 70, 0.0, 0, 1, 1),
     (1, 0.0, 40, 0.0, 25, 0.0, 0, 1, 1), (12, 0.3, 40, 0.0, 15, 0.2, 0, 1, 1), (4, 0.0, 120, 0.0, 9, 0.0, 1, 1, 0),
     (150, 0.05, 3, 0.0, 2, 0.0, 0, 1, 1), (5, 0.0, 1, 1.0, 0, 0.0, 0, 1, 1), (2, 0.5, 30, 0.0, 45, 0.0, 0, 1, 1),
+    (6, 1.0, 0, 0.0, 60, 0.0, 0, 1, 1), (8, 1.0, 2, 1.0, 75, 0.0, 0, 1, 1), (9, 1.0, 1, 0.0, 45, 0.1, 0, 1, 1),  # linked headlines
     (6, 1.0, 80, 0.0, 5, 1.0, 0, 1, 0), (5, 1.0, 6, 1.0, 7, 1.0, 0, 1, 0), (7, 1.0, 5, 1.0, 0, 0.0, 0, 1, 0),
+    (14, 0.0, 60, 0.0, 0, 0.0, 0, 1, 1), (30, 0.0, 55, 0.0, 3, 1.0, 0, 1, 1), (5, 0.0, 40, 0.0, 2, 1.0, 0, 1, 1),  # last lines
+    (2, 0.0, 1, 1.0, 60, 0.0, 0, 1, 1), (3, 0.0, 2, 1.0, 80, 0.0, 0, 1, 1), (1, 0.0, 3, 1.0, 50, 0.0, 0, 1, 1),  # short headlines
+    (3, 0.0, 70, 0.0, 4, 0.0, 0, 1, 1), (9, 0.0, 25, 0.0, 6, 1.0, 0, 0, 1), (11, 0.0, 44, 0.0, 1, 1.0, 0, 0, 1),
     # The same in plain containers.
     (45, 0.0, 6, 0.0, 70, 0.0, 0, 0, 1), (70, 0.1, 45, 0.0, 30, 0.0, 0, 0, 1), (30, 0.0, 70, 0.0, 4, 1.0, 0, 0, 1),
     (7, 0.0, 2, 1.0, 50, 0.0, 0, 0, 1), (9, 0.0, 1, 1.0, 65, 0.0, 0, 0, 1), (4, 0.0, 55, 0.0, 40, 0.0, 0, 0, 1),
@@ -41,16 +46,21 @@ LABELLED_BLOCKS = (
     (1, 1.0, 1, 1.0, 2, 1.0, 0, 0, 0), (2, 1.0, 1, 1.0, 1, 1.0, 0, 0, 0), (3, 1.0, 0, 0.0, 2, 1.0, 0, 0, 0),
     (1, 1.0, 2, 1.0, 8, 0.0, 0, 0, 0), (9, 0.9, 50, 0.0, 10, 1.0, 0, 0, 0), (12, 1.0, 9, 1.0, 11, 1.0, 0, 0, 0),
     (3, 0.0, 2, 1.0, 2, 1.0, 0, 0, 0), (2, 0.0, 4, 1.0, 3, 1.0, 0, 0, 0), (25, 0.8, 3, 0.0, 4, 1.0, 0, 0, 0),
+    (1, 1.0, 2, 1.0, 60, 0.0, 0, 0, 0), (2, 1.0, 1, 1.0, 90, 0.0, 0, 0, 0), (3, 1.0, 2, 1.0, 45, 0.1, 0, 0, 0),  # before the text
     # Furniture: menus, adverts, notices, forms, comments (often as long as text), footers.
     (1, 1.0, 1, 1.0, 1, 1.0, 1, 0, 0), (6, 0.0, 1, 1.0, 8, 0.0, 1, 0, 0), (40, 0.0, 1, 1.0, 9, 0.0, 1, 0, 0),
     (12, 0.1, 60, 0.0, 0, 0.0, 1, 0, 0), (55, 0.0, 3, 0.0, 48, 0.0, 1, 0, 0), (48, 0.0, 55, 0.0, 3, 0.0, 1, 0, 0),
     (80, 0.0, 4, 0.0, 90, 0.0, 1, 1, 0), (22, 0.0, 70, 0.0, 0, 0.0, 1, 1, 0), (3, 0.0, 90, 0.0, 4, 0.0, 1, 0, 0),
+    (35, 0.0, 2, 1.0, 60, 0.0, 1, 0, 0), (5, 1.0, 0, 0.0, 75, 0.0, 1, 1, 0), (14, 0.0, 6, 1.0, 50, 0.0, 1, 0, 0),
+    (66, 0.0, 70, 0.0, 45, 0.0, 1, 1, 0), (8, 0.0, 30, 0.0, 40, 0.0, 1, 0, 0), (3, 1.0, 1, 1.0, 90, 0.1, 1, 0, 0),
     (15, 0.4, 20, 0.0, 2, 1.0, 1, 0, 0), (9, 0.0, 0, 0.0, 7, 0.0, 1, 0, 0), (120, 0.0, 90, 0.0, 80, 0.0, 1, 0, 0),
 )
 
+#: Markup to skip. Scripts and styles without an end tag last to the end of the page, as in browsers.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+[^>]*)>|<[!?][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|(?P<gone><(?P<code>script|style)(?=[\s/>]).*?(?:</(?P=code)\s*>|\Z)|<(?:svg|math)(?:\s[^>]*)?/>"
+    r"|<(?P<other>noscript|template|svg|math|iframe|textarea|select|title)(?=[\s/>]).*?</(?P=other)\s*>)"
+    r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+[^>]*)>|<[!?][^>]*>", re.S | re.I)
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
 _CONTAINERS = frozenset("article aside body button dialog div fieldset figure footer form header main menu nav ol section "
@@ -62,19 +72,40 @@ _FURNITURE_NAMES = frozenset(
     "cookie cookies copyright disclaimer footer gdpr login menu modal nav navbar navigation newsletter notice notices pagination "
     "popup promo promoted related replies reply search share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split())
-
-
-def blocks_of(page: str) -> Iterator[tuple[str, int, int, bool, bool]]:
+#: Words that say where or how furniture stands, as in "site-footer"; with any other word a name means something else.
+_PLACES = frozenset("area bar block bottom box container global inner left links list main outer page panel post primary right "
+                    "secondary section site slot top wrap wrapper".split())
+#: Elements that some sites put around the whole page; they are furniture only if most of its text is elsewhere.
+_WRAPPERS = frozenset("fieldset form".split())
+_WRAPPER_NAMES = frozenset("banner search toolbar widget".split())
+
+
+def _furniture_words(attributes: str) -> set[str]:
+    """The words of each class, id or role that names furniture as a whole."""
+    found = set()
+    for m in _NAMES.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            words = {w for w in re.split("[_-]+", name) if w}
+            if words <= _FURNITURE_NAMES | _PLACES:
+                found |= words & _FURNITURE_NAMES
+    return found
+
+
+def blocks_of(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """Flat blocks in page order: text, words, linked words, and whether they stand in furniture or an article."""
-    open_elements: list[tuple[str, bool, bool]] = []
-    parts, linked, in_link, furniture, article, at = [], 0, False, False, False, 0
+    blocks, parts, linked, in_link, at = [], [], 0, False, 0
+    wrappers: list[list[int]] = [[-1, 0]]  # each with the one around it, and its words outside of links
+    # Open elements: name, in furniture, in an article, innermost wrapper.
+    stack, count = [("", False, False, 0)], Counter()
 
     def close():
         nonlocal parts, linked
         words = unescape("".join(parts)).split()
-        block = (" ".join(words), len(words), min(linked, len(words)), furniture, article)
+        if words:
+            _, furniture, article, wrapper = stack[-1]
+            blocks.append((" ".join(words), len(words), min(linked, len(words)), furniture, article, wrapper))
+            wrappers[wrapper][1] += len(words) - blocks[-1][2]
         parts, linked = [], 0
-        return [block] if words else []
 
     for token in _TOKEN.finditer(page):
         if token.start() > at:
@@ -82,29 +113,42 @@ def blocks_of(page: str) -> Iterator[tuple[str, int, int, bool, bool]]:
             parts.append(piece)
             linked += len(unescape(piece).split()) if in_link else 0
         at = token.end()
-        name = (token[3] or "").lower()
+        name = (token["name"] or "").lower()
         if name in _INLINE:
-            in_link = not token[2] if name == "a" else in_link
+            in_link = not token["end"] if name == "a" else in_link
             continue
         if not name or name == "br":
-            parts.append(" " if name or token[1] else "")
+            parts.append(" " if name or token["gone"] else "")
             continue
-        yield from close()
-        in_link = False if name in _CONTAINERS else in_link
+        close()
         if name not in _CONTAINERS:
             continue
-        if token[2]:
-            places = [i for i, e in enumerate(open_elements) if e[0] == name]
-            open_elements = open_elements[:places[-1]] if places else open_elements
-        elif not token[4].endswith("/"):
-            named = {w for m in _NAMES.finditer(token[4]) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
+        in_link = False
+        if token["end"]:
+            while count[name]:
+                ended = stack.pop()[0]
+                count[ended] -= 1
+                if ended == name:
+                    break
+        elif not token["rest"].endswith("/"):
+            _, furniture, article, wrapper = stack[-1]
+            named = _furniture_words(token["rest"]) if name not in ("body", "main") else set()
             # An article's own header holds its headline; a page's header doesn't.
-            marked = name in _FURNITURE or (name == "header" and not article) or (
-                name not in ("body", "main") and not named.isdisjoint(_FURNITURE_NAMES))
-            open_elements.append((name, furniture or marked, article or name in ("article", "main")))
-        _, furniture, article = open_elements[-1] if open_elements else ("", False, False)
+            if (name in _FURNITURE - _WRAPPERS) or (name == "header" and not article) or named - _WRAPPER_NAMES:
+                furniture = True
+            elif name in _WRAPPERS or named:
+                wrappers.append([wrapper, 0])
+                wrapper = len(wrappers) - 1
+            stack.append((name, furniture, article or name in ("article", "main"), wrapper))
+            count[name] += 1
     parts.append(page[at:])
-    yield from close()
+    close()
+    for around, words in reversed(wrappers[1:]):  # inner ones come after outer ones
+        wrappers[around][1] += words
+    small = [False]
+    for around, words in wrappers[1:]:
+        small.append(small[around] or 2 * words <= wrappers[0][1])
+    return [(text, words, links, furniture or small[wrapper], article) for text, words, links, furniture, article, wrapper in blocks]
 
 
 def train_tree(rows=LABELLED_BLOCKS, depth: int = 6):
@@ -139,7 +183,7 @@ def is_text(tree, features: tuple) -> bool:
 
 def main_text(page: str | None, tree) -> str:
     """The page's blocks of text, one a line."""
-    blocks = list(blocks_of(page or ""))
+    blocks = blocks_of(page or "")
     sizes = [(0, 0.0), *((words, links / words) for _, words, links, _, _ in blocks), (0, 0.0)]
     return "\n".join(text for i, (text, _, _, furniture, article) in enumerate(blocks)
                      if is_text(tree, (*sizes[i + 1], *sizes[i], *sizes[i + 2], int(furniture), int(article))))

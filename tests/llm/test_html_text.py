@@ -1,4 +1,5 @@
 import re
+import time
 from html import unescape
 
 from feedmatch.llm.html_text import LABELLED_BLOCKS, extract_text, is_text, main_text, page_texts, train_tree
@@ -38,6 +39,30 @@ def test_furniture_is_left_out():
     assert main_text(page, TREE).split("\n") == ["Head­line & more", f"{body} link", "Short one.", body]
 
 
+def test_articles_in_common_wrappers_are_kept():
+    """Made-up pages as common publishing systems write them."""
+    text = " ".join(["Some sentence with enough words to be read as text."] * 5)
+    article = f"<h1>The headline of it all</h1><p>{text}</p><p>{text}</p>"
+    want = f"The headline of it all\n{text}\n{text}"
+    menu = "<nav><a href=/>Home</a> <a href=/b>About</a></nav>"
+    for around in ("<div class='content has-sidebar'>{}</div>", "<div class='elementor-widget'>{}</div>", "<article class='post comments-open'>{}</article>",
+                   "<form action=x>{}</form>", "<form><div class=widget><main>{}</main></div></form>", "<div class='widget'>{}</div>",
+                   "<svg-icon></svg-icon><article>{}</article>", "<title-bar>x</title-bar><article>{}</article>", "<svg/><article>{}</article>",
+                   "<svg width='1'><article>{}</article>"):
+        page = menu + around.format(article) + "<div class='site-footer'>All rights reserved by us</div>"
+        assert main_text(page, TREE).removeprefix("x\n") == want, around
+    linked = article.replace("The headline of it all", "<a href=/it>The headline of it all</a>")
+    assert main_text(f"{menu}<article>{linked}</article>", TREE) == want
+    comments = f"<section class='comments-area'><article><p>{text} {text} {text}</p></article></section><form><p>Leave a reply to this text</p></form>"
+    assert main_text(f"<article>{article}</article>{comments}", TREE) == want
+
+
+def test_deep_nesting_takes_no_longer_than_its_length():
+    start = time.process_time()
+    assert main_text("<div>" * 50_000 + "a few words of text " * 20 + "</div>" * 50_000 + "</ul>" * 50_000, TREE)
+    assert time.process_time() - start < 5
+
+
 def test_odd_pages(spark):
     long_page = "<p>" + "many words in one paragraph " * 40_000
     rows = [(1, None, None), (2, "u", ""), (2, "u", "plain text only, no tags at all"), (3, "u", "<p"), (4, "u", "<!-- <p>open"),
