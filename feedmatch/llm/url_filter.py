@@ -4,15 +4,15 @@ A filter encodes the listed keys; the next one encodes the keys of the corpus
 that the first lets through wrongly, the one after that the listed keys which
 the second lets through, and so on until none is left. Over the corpus's whole
 set of keys the answer is then exact, and judging a URL takes no join: the
-filters are constants of a few bits per listed key.
+filters are constants of a few bits per listed key, so a list may hold millions.
 
 A rule is ``(action, host, path)``. It fits its host and all subdomains when
 the URL's path starts with the rule's path; the longest fitting rule decides.
-Where none fits, a URL on a blocked domain (or below it) is blocked and any
-other allowed.
+Where none fits, a URL is blocked if a label of its host is the name of a blocked site,
+whatever the ending it currently uses, and any other is allowed.
 
 Defined cases: a NULL URL or one without ``://`` has empty host and path and is
-allowed; repeated rows are all judged; an empty table gives an empty result.
+allowed; URLs of any length are read whole; repeated rows are all judged; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -35,11 +35,8 @@ RULES = (
     ("block", "com", "/de/"),
 )
 
-#: Domains of advertisers, link farms and adult or gambling sites.
-BLOCKED_DOMAINS = (
-    "ads-track.example.com", "adult-x.example.com", "casino-win.example.net", "cheap-pills.example.net",
-    "free-bets.example.net", "spam-farm.example.org",
-)
+#: Names of advertisers, link farms and adult or gambling sites. They often change their ending, seldom their name.
+BLOCKED_SITES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -70,14 +67,15 @@ def _positions(key: Column, level: int, hashes: int, bits: int) -> list[Column]:
 
 
 class Cascade:
-    """Alternating Bloom filters for ``listed`` keys, exact over ``universe`` (one
-    column ``key``, each key once). Only the filters reach the driver; their size
+    """Alternating Bloom filters for ``listed`` keys (one column), exact over ``universe``
+    (one column ``key``, each key once). Only the filters reach the driver; their size
     follows the list, not the corpus."""
 
-    def __init__(self, listed: list[str], universe: DataFrame):
-        self.levels: list[tuple[int, int, list[int]]] = []
-        known = universe.select("key", F.col("key").isin(*listed).alias("listed")) if listed else universe.limit(0)
-        size = known.agg(F.count_if("listed"), F.count("*")).first() if listed else (0, 0)
+    def __init__(self, listed: DataFrame, universe: DataFrame):
+        self.levels: list[tuple[int, int, bytes]] = []
+        marked = listed.toDF("key").distinct().withColumn("listed", F.lit(True))
+        known = materialize(universe.join(marked, "key", "left").select("key", F.coalesce("listed", F.lit(False)).alias("listed")), "known_keys")
+        size = known.agg(F.count_if("listed"), F.count("*")).first()
         inside, others = size[0] or 0, (size[1] or 0) - (size[0] or 0)
         encode_listed = True
         while inside:
@@ -88,19 +86,20 @@ class Cascade:
             rest = known.where(self._passed()) if level else known
             encoded = rest.where(F.col("listed") == F.lit(encode_listed))
             bit = F.explode(F.array(*_positions(F.col("key"), level, hashes, bits))).alias("bit")
-            words = {r[0]: r[1] for r in encoded.select(bit).groupBy(F.expr("bit div 64").alias("word")).agg(
-                F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))"))).collect()}
-            self.levels.append((hashes, bits, [words.get(i, 0) for i in range(bits // 64)]))
+            table = bytearray(bits // 8)
+            for r in encoded.select(bit).groupBy(F.expr("bit div 8").alias("at")).agg(
+                    F.bit_or(F.expr("shiftleft(1, cast(bit % 8 as int))")).alias("byte")).toLocalIterator():
+                table[r["at"]] = r["byte"]
+            self.levels.append((hashes, bits, bytes(table)))
             encode_listed = not encode_listed
             wrong = known.where((F.col("listed") == F.lit(encode_listed)) & self._passed())
             inside, others = wrong.count(), inside
 
     def _holds(self, level: int, key: Column) -> Column:
-        hashes, bits, words = self.levels[level]
-        table = F.array(*map(F.lit, words)).cast("array<bigint>")
+        hashes, bits, table = self.levels[level]
+        byte = lambda at: F.conv(F.hex(F.substring(F.lit(table), F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
         return reduce(lambda a, b: a & b, [
-            F.getbit(F.get(table, F.floor(at / 64).cast("int")), (at % 64).cast("int")) == 1
-            for at in _positions(key, level, hashes, bits)])
+            F.getbit(byte(at), (at % 8).cast("int")) == 1 for at in _positions(key, level, hashes, bits)])
 
     def _passed(self) -> Column:
         return reduce(lambda a, b: a & b, [self._holds(i, F.col("key")) for i in range(len(self.levels))])
@@ -112,28 +111,29 @@ class Cascade:
         return answer
 
 
-def judge_urls(pages: DataFrame, url: str = "url", rules=RULES, blocked_domains=BLOCKED_DOMAINS) -> DataFrame:
+def judge_urls(pages: DataFrame, url: str = "url", rules=RULES, blocked_sites: DataFrame | None = None) -> DataFrame:
     """``row`` (the page as it came) with host, path, the deciding ``rule`` (host
-    and path, or NULL) and the ``verdict``."""
-    domains = [(d, "") for d in blocked_domains]
+    and path, or NULL) and the ``verdict``. ``blocked_sites`` has one column of names, ``BLOCKED_SITES`` if left out."""
+    spark = pages.sparkSession
+    keys_of = lambda names: spark.createDataFrame([(n,) for n in names], "key string")
+    blocked = keys_of(BLOCKED_SITES) if blocked_sites is None else blocked_sites
     address = F.col("row")[url]
     located = as_rows(pages).select("row", computed_once(host_of(address).alias("host"), path_of(address).alias("path")))
     listed = [(h, p) for _, h, p in rules]
     keys = located.select("row", "host", "path", computed_once(
         _candidates(F.col("host"), F.col("path"), listed).alias("keys"),
-        _candidates(F.col("host"), F.col("path"), domains).alias("domains")))
-    universe = materialize(located.select(F.explode(_candidates(
-        F.col("host"), F.col("path"), listed + domains)).alias("key")).distinct(), "url_keys")
-    in_rules = Cascade([f"{h}|{p}" for h, p in listed], universe)
-    blocking = Cascade([f"{h}|{p}" for action, h, p in rules if action == "block"], universe)
-    in_domains = Cascade([f"{h}|" for h, _ in domains], universe)
+        F.split("host", "\\.").alias("labels")))
+    universe = materialize(keys.select(F.explode(F.concat("keys", "labels")).alias("key")).distinct(), "url_keys")
+    in_rules = Cascade(keys_of(f"{h}|{p}" for h, p in listed), universe)
+    blocking = Cascade(keys_of(f"{h}|{p}" for action, h, p in rules if action == "block"), universe)
+    in_sites = Cascade(blocked, universe)
     longest = F.array_max(F.transform(
         F.filter("keys", in_rules.contains), lambda k: F.struct(F.length(k), F.instr(k, "|"), k.alias("key"))))["key"]
-    found = keys.select("row", "host", "path", "domains", computed_once(longest.alias("key")))
+    found = keys.select("row", "host", "path", "labels", computed_once(longest.alias("key")))
     return found.select(
         "row", "host", "path", F.replace("key", F.lit("|"), F.lit("")).alias("rule"),
         F.when(F.col("key").isNotNull(), F.when(blocking.contains(F.col("key")), "block").otherwise("allow"))
-        .when(F.exists("domains", in_domains.contains), "block").otherwise("allow").alias("verdict"))
+        .when(F.exists("labels", in_sites.contains), "block").otherwise("allow").alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
