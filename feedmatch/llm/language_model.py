@@ -30,13 +30,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmatch.llm.common import materialize, materialize_and_free, prepare_workers, read_input
-from feedmatch.llm.word_hashes import find_words, mixed, slices_array
+from feedmatch.llm.word_hashes import find_words, from_planes, joined, mixed, planes, slices_array
 from feedmatch.session import new_output_dir
 
-_BLOCK_BYTES = 32 << 20
-_TOKENS_PER_BUCKET = 4_000_000
+_BLOCK_BYTES = 4 << 20
+_TOKENS_PER_BUCKET = 1_000_000
 _FREQUENT = 10_000  # words with at least this part of all tokens, so never more words than this
-_END, _START = np.uint64(1), np.uint64(2)
+_END, _START = np.uint64(0x1D8AF066B3B1A2C5), np.uint64(0x5C6E7A14D9B30F87)  # any two numbers that no word is likely to have
+#: How many bytes of a word's and a pair's hash are asked for: enough to tell the million or so of a bucket apart.
+_ASKED_BYTES = (6, 5)
 
 
 @dataclass(frozen=True)
@@ -53,15 +55,6 @@ class Model:
     unknown: float
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """32-bit numbers with their low bytes first, then the next ones: small numbers compress well."""
-    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-
-
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1).astype(np.int64)
-
-
 def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Also computed in Spark, hence this plain form."""
     return ((hashes >> np.uint64(8)) & np.uint64(0x7FFFFFFF)).astype(np.int64) % buckets
@@ -84,7 +77,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([number], pa.int64()), pa.ListArray.from_arrays(pa.array([0, size], pa.int32()), batch.column("row")),
             pa.array([lengths.astype(np.int64).tobytes()], pa.binary()),
             pa.array([batch.column("learn").to_numpy(zero_copy_only=False).astype(np.uint8).tobytes()], pa.binary()),
-            pa.array([words[order].tobytes()], pa.binary()), pa.array([_planes(place[index])], pa.binary())],
+            pa.array([words[order].tobytes()], pa.binary()), pa.array([planes(place[index])], pa.binary())],
             names=["block", "rows", "lengths", "learn", "words", "tokens"])
         number += 1
 
@@ -97,7 +90,7 @@ class Block:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.learn = np.frombuffer(row["learn"], np.uint8) > 0
         self.words = np.append(np.frombuffer(row["words"], np.uint64), _START)
-        self.tokens = _from_planes(row["tokens"])
+        self.tokens = from_planes(row["tokens"])
         before = np.concatenate([[0], self.tokens[:-1]])
         before[self.starts] = len(self.words) - 1
         self.pairs = before * len(self.words) + self.tokens
@@ -155,8 +148,8 @@ def _count_pairs(frequent: np.ndarray, buckets: int):
                 starts = np.flatnonzero(np.concatenate([[True], first[a + 1:b] != first[a:b - 1]]))
                 yield pa.record_batch([
                     pa.array([bucket], pa.int32()), pa.array([first[a:b][starts].tobytes()], pa.binary()),
-                    pa.array([_planes(np.diff([*starts, b - a]))], pa.binary()), pa.array([second[a:b].tobytes()], pa.binary()),
-                    pa.array([_planes(count[a:b])], pa.binary())], names=["bucket", "first", "runs", "second", "counts"])
+                    pa.array([planes(np.diff([*starts, b - a]))], pa.binary()), pa.array([second[a:b].tobytes()], pa.binary()),
+                    pa.array([planes(count[a:b])], pa.binary())], names=["bucket", "first", "runs", "second", "counts"])
     return run
 
 
@@ -192,14 +185,14 @@ def _merge_pairs(folder: str):
     """Writes a bucket's pairs; returns its file, how many pairs of each count begin with each word, and how many end with it."""
     def run(rows: pa.Table) -> pa.Table:
         rows, bucket = rows.to_pylist(), rows["bucket"][0].as_py()
-        joined = lambda name: np.concatenate([np.frombuffer(r[name], np.uint64) for r in rows])
-        first = np.repeat(joined("first"), np.concatenate([_from_planes(r["runs"]) for r in rows]))
-        second, count = joined("second"), np.concatenate([_from_planes(r["counts"]) for r in rows])
+        numbers = lambda name: np.concatenate([np.frombuffer(r[name], np.uint64) for r in rows])
+        first = np.repeat(numbers("first"), np.concatenate([from_planes(r["runs"]) for r in rows]))
+        second, count = numbers("second"), np.concatenate([from_planes(r["counts"]) for r in rows])
         hashes = _pair_hashes(first, second)
         order = np.argsort(hashes, kind="stable")
         starts = np.flatnonzero(np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]]))
         count, kept = np.add.reduceat(count[order], starts), order[starts]
-        path = _write(folder, "pairs", {"hash": hashes[kept], "n": count})
+        path = _write(folder, "pairs", {"hash": hashes[kept], "n": count.astype(np.min_scalar_type(count.max()))})
         words, index = np.unique(first[kept], return_inverse=True)
         of = lambda which: np.bincount(index[which], minlength=len(words))
         last, before = np.unique(second[kept], return_counts=True)
@@ -242,11 +235,13 @@ def train(blocks: DataFrame) -> Model:
     frequent = np.array([r.word for r in top], np.int64).view(np.uint64)
     buckets = tokens // _TOKENS_PER_BUCKET + 1
 
-    stats = materialize_and_free(plain.mapInArrow(
-        _count_pairs(frequent, buckets), "bucket int, first binary, runs binary, second binary, counts binary")
-        .groupBy("bucket").applyInArrow(_merge_pairs(folder), _STATS), "pair_counts")
+    stats = plain.mapInArrow(
+        _count_pairs(frequent, buckets), "bucket int, first binary, runs binary, second binary, counts binary") \
+        .groupBy("bucket").applyInArrow(_merge_pairs(folder), _STATS)
     names = ("one", "two", "three", "four", "more", "before")
-    by_word = materialize_and_free(counts.join(stats.where("path is null").groupBy("word").agg(*[F.sum(c).alias(c) for c in names]), "word", "left"), "word_pairs")
+    stats = materialize_and_free(stats, "pair_counts").groupBy("word", "bucket", "path").agg(*[F.sum(c).alias(c) for c in names])
+    both = materialize_and_free(counts.join(stats, "word", "full"), "word_pairs")  # one row for each word, and one for each file
+    by_word = both.where("word is not null")
     seen = by_word.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in names], *[F.count_if(F.col("before") == k) for k in (1, 2, 3, 4)]).first()
     pair_discounts, types = _discounts(list(seen[:4])), seen[5]
     d = _discounts(list(seen[6:]))
@@ -266,7 +261,7 @@ def train(blocks: DataFrame) -> Model:
         return pa.table({"bucket": rows["bucket"][:1], "words": [path]})
 
     word_files = materialize_and_free(weights.groupBy("bucket").applyInArrow(write, "bucket int, words string"), "word_files")
-    files = word_files.join(stats.where("path is not null").select("bucket", F.col("path").alias("pairs")), "bucket", "full")
+    files = word_files.join(both.where("path is not null").select("bucket", F.col("path").alias("pairs")), "bucket", "full")
     return Model(files, buckets, frequent, tokens, words, pair_discounts, unknown)
 
 
@@ -282,9 +277,11 @@ def _ask(frequent: np.ndarray, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in _blocks(batches):
             for kind, (hashes, (order, found, edges)) in enumerate(_questions(block, np.unique(block.pairs), frequent, buckets)):
+                width = _ASKED_BYTES[kind]
+                data = np.ascontiguousarray(hashes[order].view(np.uint8).reshape(-1, 8)[:, 8 - width:])
                 yield pa.record_batch([
                     pa.array(np.full(len(found), number)), pa.array(found.astype(np.int32)), pa.array(np.full(len(found), kind, np.int32)),
-                    slices_array(pa.binary(), hashes[order].view(np.uint8), edges * 8)], names=["block", "bucket", "kind", "hashes"])
+                    slices_array(pa.binary(), data.reshape(-1), edges * width)], names=["block", "bucket", "kind", "hashes"])
     return run
 
 
@@ -294,18 +291,21 @@ def _answer(asked: pa.Table, files: pa.Table) -> pa.Table:
     out = []
     for kind, (name, columns) in enumerate((("words", ("n", "spare", "low")), ("pairs", ("n",)))):
         rows = asked.filter(pa.array(asked["kind"].to_numpy() == kind))
-        data = [h.as_buffer() for h in rows["hashes"]]
-        hashes, sizes = np.frombuffer(b"".join(data), np.uint64), [len(d) // 8 for d in data]
+        data, sizes = joined(rows["hashes"])
+        width = _ASKED_BYTES[kind]
+        hashes = np.zeros((len(data) // width, 8), np.uint8)
+        hashes[:, 8 - width:] = data.reshape(-1, width)
+        hashes, sizes, unasked = hashes.view(np.uint64).reshape(-1), sizes // width, np.uint64(64 - 8 * width)
         answers = {c: np.zeros(len(hashes), np.float32 if c != "n" else np.int64) for c in columns}
         if paths.get(name) and len(hashes):
             stored = _map(paths[name])
             order = np.argsort(hashes)  # one pass through the file
             at = np.minimum(np.searchsorted(stored["hash"], hashes[order]), len(stored["hash"]) - 1)
-            hit = stored["hash"][at] == hashes[order]
+            hit = stored["hash"][at] >> unasked == hashes[order] >> unasked
             for c in columns:
                 answers[c][order[hit]] = stored[c][at[hit]]
         edges = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-        packed = {c: [(_planes(v[a:b]) + _planes(v[a:b] >> 32)) if c == "n" else v[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+        packed = {c: [(planes(v[a:b]) + planes(v[a:b] >> 32)) if c == "n" else v[a:b].tobytes() for a, b in zip(edges, edges[1:])]
                   for c, v in answers.items()}
         out.append(pa.table({"block": rows["block"], "bucket": rows["bucket"], "kind": rows["kind"],
                              **{c: pa.array(packed.get(c, [None] * len(rows)), pa.binary()) for c in ("n", "spare", "low")}}))
@@ -323,7 +323,7 @@ def _score(model_values: tuple, row_type: pa.DataType | None = None):
             rows = sorted((r for r in answers.to_pylist() if r["kind"] == kind), key=lambda r: r["bucket"])
             for name in ("n", "spare", "low")[:1 if kind else 3]:
                 if name == "n":
-                    halves = [(_from_planes(r[name][:len(r[name]) // 2]), _from_planes(r[name][len(r[name]) // 2:])) for r in rows]
+                    halves = [(from_planes(r[name][:len(r[name]) // 2]), from_planes(r[name][len(r[name]) // 2:])) for r in rows]
                     found = np.concatenate([low + (high << 32) for low, high in halves])
                 else:
                     found = np.concatenate([np.frombuffer(r[name], np.float32) for r in rows]).astype(np.float64)

@@ -87,8 +87,3 @@ def test_odd_texts_and_new_documents(spark):
     assert L.score(L.encode(docs.limit(0)), model).count() == 0
     empty = L.train(L.encode(docs.limit(0)))
     assert {r.score for r in L.score(L.encode(docs.where("doc_id < 2")), empty).collect()} == {0.0}
-
-
-def test_counts_beyond_32_bits_are_packed_whole():
-    values = np.array([0, 1, 255, 1 << 31, (1 << 32) - 1])
-    assert (L._from_planes(L._planes(values)) == values).all()
