@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from feedmatch.functions.timefuncs import epoch_format
 from feedmatch.operators.correlate import tile_grid
+from feedmatch.operators.metrics import latencies
 from feedmatch.schemas import NEWS_FIELD_NAMES
 from feedmatch.session import ensure_utc
 from feedmatch.sources.edits import accepted_edits, frames_to_classified
@@ -28,11 +29,12 @@ def test_only_plain_numbers_are_numbers(spark):
 
 def test_odd_edit_messages(spark):
     ensure_utc(spark)
-    bodies = ['{"title": "a"} xyz', '{"title": "a"}, {"title": "b"}', '{"title": "a", "title": "b"}', '{"timestamp": 1720915200000000}', '[{}]']
+    bodies = ['{"title": "a"} xyz', '{"title": "a"}, {"title": "b"}', '{"title": "a", "title": "b"}', '{"timestamp": 1720915200000000}', '[{}]', '{"title": "a"}] xyz', '{"title": "a"},0] xyz', ' {"title": "a"} ', '']
     frames = spark.createDataFrame([(i, f"event: message\ndata: {b}") for i, b in enumerate(bodies)], "frame_no long, frame string")
     classified = frames_to_classified(frames)
     assert {r.frame_no: r.reason for r in classified.collect()} == {
-        0: "not_json_object", 1: "not_json_object", 2: None, 3: None, 4: "not_json_object"}
+        0: "not_json_object", 1: "not_json_object", 2: None, 3: None, 4: "not_json_object",
+        5: "not_json_object", 6: "not_json_object", 7: None, 8: "not_json_object"}
     rows = {r.frame_no: r for r in accepted_edits(classified).collect()}
     assert rows[2].title == "b"
     assert rows[3].timestamp == 1720915200000000 and rows[3].event_time is None
@@ -57,3 +59,11 @@ def test_hours_are_split_only_beyond_a_limit(spark):
     assert (grid["fits"]._a, grid["fits"]._b) == (1, 1)
     assert grid["quiet 1"]._tile == grid["quiet 2"]._tile
     assert len({r._tile for r in grid.values()}) == 5
+
+
+def test_every_accepted_frame_has_a_latency(spark):
+    seconds = [1720915200, 1720915200000000, -(2**63), 2**63 - 1, None]
+    frames = spark.createDataFrame([(s, None) for s in seconds], "timestamp long, reason string").withColumn(
+        "received_at", F.timestamp_seconds(F.lit(1720915201)))
+    found = [r.latency_ms for r in latencies(frames).collect()]
+    assert found == [1000.0, *(1720915201000 - float(s) * 1000 for s in seconds[1:4])]
