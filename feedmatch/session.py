@@ -64,9 +64,14 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_MADE: set[str] = set()
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job; runs never overwrite each other."""
-    return f"{shared_root(spark)}/{job}/{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/{job}/{uuid.uuid4().hex}"
+    _MADE.add(path)
+    return path
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -90,6 +95,16 @@ def make_shared_folder(spark: SparkSession, path: str) -> None:
     store.mkdirs(at)
 
 
+def remove_output_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder of intermediate results that nothing reads any more. Only folders
+    that this process got from ``new_output_dir`` are removed; any other path is an error."""
+    if path not in _MADE:
+        raise ValueError(f"not a folder of this run: {path}")
+    at, store = _hadoop_path(spark, path)
+    store.delete(at, True)
+    _MADE.discard(path)
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -125,11 +140,12 @@ def ship_code(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared root and return
     it read back: later uses scan the files instead of recomputing the
-    lineage, and a lost executor costs a file re-read, not a recomputation."""
+    lineage, and a lost executor costs a file re-read, not a recomputation.
+    A caller that removes the table later gives a ``path`` from ``new_output_dir``."""
     spark = df.sparkSession
-    path = new_output_dir(spark, label)
+    path = path or new_output_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

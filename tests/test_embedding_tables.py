@@ -7,6 +7,7 @@ import pytest
 
 from feedmatch.operators.embedding import embed_text
 from feedmatch.plans import correlation, ingest, silver
+from feedmatch.session import materialize, new_output_dir, remove_output_dir
 from feedmatch.sources.tables import table_properties
 
 
@@ -77,3 +78,13 @@ def test_compaction_keeps_rows(spark, data_root):
     assert len(bronze.inputFiles()) <= 2
     assert bronze.count() == spark.read.parquet(f"{folder}/wiki_edits.parquet").count()
     assert all(os.path.basename(f).endswith(".parquet") for f in files)
+
+
+def test_only_folders_of_this_run_are_removed(spark, scratch):
+    path = new_output_dir(spark, "passing")
+    assert materialize(spark.range(3), "passing", path).count() == 3
+    remove_output_dir(spark, path)
+    for other in (path, scratch, f"{path}/.."):
+        with pytest.raises(ValueError):
+            remove_output_dir(spark, other)
+    assert os.path.isdir(scratch) and not os.path.exists(path.removeprefix("file:"))
