@@ -28,14 +28,14 @@ def prepare_workers(spark: SparkSession, batch_bytes: int = 8 << 20) -> None:
     spark.conf.set(_BATCH_BYTES, str(batch_bytes))
 
 
-def materialize_and_free(df: DataFrame, label: str) -> DataFrame:
+def materialize_and_free(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
     """``materialize``, then drop the shuffle files behind the written table: a job that
     shuffles whole texts several times would otherwise keep every copy on disk."""
     conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = conf.get(name, "false")
     conf.set(name, "true")
     try:
-        return materialize(df, label)
+        return materialize(df, label, path)
     finally:
         conf.set(name, before)
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from feedmatch.llm.common import materialize, materialize_and_free, prepare_workers, read_input
 from feedmatch.llm.word_hashes import find_words, from_planes, joined, mixed, planes, slices_array
-from feedmatch.session import new_output_dir
+from feedmatch.session import new_output_dir, remove_output_dir
 
 _BLOCK_BYTES = 4 << 20
 _TOKENS_PER_BUCKET = 1_000_000
@@ -43,9 +43,10 @@ _ASKED_BYTES = (6, 5)
 
 @dataclass(frozen=True)
 class Model:
-    """``files`` lists the path of each bucket's words and pairs. ``discounts`` are those of pairs seen
+    """``folder`` holds the files; ``files`` lists the path of each bucket's words and pairs. ``discounts`` are those of pairs seen
     once, twice and more often; ``unknown`` is the lower-order probability of a word never seen."""
 
+    folder: str
     files: DataFrame
     buckets: int
     frequent: np.ndarray
@@ -227,9 +228,12 @@ def encode(docs: DataFrame, text: str = "text", learn: Column | None = None) ->
 
 def train(blocks: DataFrame) -> Model:
     spark = blocks.sparkSession
-    folder = _store(new_output_dir(spark, "language_model"))
+    made = new_output_dir(spark, "language_model")
+    folder = _store(made)
+    of_words, of_pairs = new_output_dir(spark, "word_counts"), new_output_dir(spark, "pair_counts")
     plain = blocks.select("block", *_BLOCK_FIELDS)
-    counts = materialize_and_free(plain.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+    counts = materialize_and_free(
+        plain.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_counts", of_words)
     tokens, words = counts.where(F.col("word") != int(_START)).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.where(F.col("n") * _FREQUENT >= tokens + 1).select("word").collect()  # at most as many as _FREQUENT, and the start
     frequent = np.array([r.word for r in top], np.int64).view(np.uint64)
@@ -239,8 +243,10 @@ def train(blocks: DataFrame) -> Model:
         _count_pairs(frequent, buckets), "bucket int, first binary, runs binary, second binary, counts binary") \
         .groupBy("bucket").applyInArrow(_merge_pairs(folder), _STATS)
     names = ("one", "two", "three", "four", "more", "before")
-    stats = materialize_and_free(stats, "pair_counts").groupBy("word", "bucket", "path").agg(*[F.sum(c).alias(c) for c in names])
+    stats = materialize_and_free(stats, "pair_counts", of_pairs).groupBy("word", "bucket", "path").agg(*[F.sum(c).alias(c) for c in names])
     both = materialize_and_free(counts.join(stats, "word", "full"), "word_pairs")  # one row for each word, and one for each file
+    for path in (of_words, of_pairs):
+        remove_output_dir(spark, path)
     by_word = both.where("word is not null")
     seen = by_word.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in names], *[F.count_if(F.col("before") == k) for k in (1, 2, 3, 4)]).first()
     pair_discounts, types = _discounts(list(seen[:4])), seen[5]
@@ -262,7 +268,7 @@ def train(blocks: DataFrame) -> Model:
 
     word_files = materialize_and_free(weights.groupBy("bucket").applyInArrow(write, "bucket int, words string"), "word_files")
     files = word_files.join(both.where("path is not null").select("bucket", F.col("path").alias("pairs")), "bucket", "full")
-    return Model(files, buckets, frequent, tokens, words, pair_discounts, unknown)
+    return Model(made, files, buckets, frequent, tokens, words, pair_discounts, unknown)
 
 
 def _questions(block: Block, pairs: np.ndarray, frequent: np.ndarray, buckets: int):
@@ -347,7 +353,8 @@ def _score(model_values: tuple, row_type: pa.DataType | None = None):
 
 def score(blocks: DataFrame, model: Model) -> DataFrame:
     """Per encoded document: ``row``, n_tokens (words and the end), n_known (seen in training), the
-    log10 probability ``score`` under the model, and ``base_score`` under smoothed word frequencies."""
+    log10 probability ``score`` under the model, and ``base_score`` under smoothed word frequencies.
+    The model is read before this returns, not when the scores are."""
     asked = blocks.select("block", *_BLOCK_FIELDS).mapInArrow(
         _ask(model.frequent, model.buckets), "block long, bucket int, kind int, hashes binary")
     answers = materialize_and_free(asked.groupBy("bucket").cogroup(model.files.groupBy("bucket")).applyInArrow(
@@ -364,5 +371,7 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_input(spark, folder, "documents").select("doc_id", "text")
     blocks = encode(docs.withColumn("held_out", held_out), learn=~held_out)
     model = train(blocks)
-    return score(blocks, model).select("row.doc_id", "row.held_out", "n_tokens", "n_known",
+    scores = score(blocks, model)
+    remove_output_dir(spark, model.folder)  # all its answers are written
+    return scores.select("row.doc_id", "row.held_out", "n_tokens", "n_known",
                                        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
