@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ GAP = "[\\x20\\x09-\\x0D]+"
 WORD = "[^\\x20\\x09-\\x0D]+"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-__all__ = ["GAP", "WORD", "materialize", "materialize_and_free", "prepare_workers", "read_input", "words_of"]
+__all__ = ["GAP", "WORD", "give_back_memory", "materialize", "materialize_and_free", "prepare_workers", "read_input", "words_of"]
 
 
 def words_of(text: Column) -> Column:
@@ -40,6 +43,15 @@ def materialize_and_free(df: DataFrame, label: str, path: str | None = None) ->
         conf.set(name, before)
 
 
+def give_back_memory() -> None:
+    """Return what a Python worker has freed to the system. Workers live on after their task, and
+    would hold the most that any task needed beside the next stage's own needs."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 def as_rows(docs: DataFrame) -> DataFrame:
     """Each row packed in one column ``row``, so that derived columns can't clash with its own."""
     return docs.select(F.struct("*").alias("row"))

@@ -29,12 +29,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmatch.llm.common import materialize, materialize_and_free, prepare_workers, read_input
+from feedmatch.llm.common import give_back_memory, materialize, materialize_and_free, prepare_workers, read_input
 from feedmatch.llm.word_hashes import find_words, from_planes, joined, mixed, planes, slices_array
 from feedmatch.session import new_output_dir, remove_output_dir
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 3 << 20
 _TOKENS_PER_BUCKET = 1_000_000
+_TOKENS_PER_TASK = 4_000_000  # when blocks meet their answers
 _FREQUENT = 10_000  # words with at least this part of all tokens, so never more words than this
 _END, _START = np.uint64(0x1D8AF066B3B1A2C5), np.uint64(0x5C6E7A14D9B30F87)  # any two numbers that no word is likely to have
 #: How many bytes of a word's and a pair's hash are asked for: enough to tell the million or so of a bucket apart.
@@ -185,6 +186,7 @@ _STATS = "bucket int, path string, word long, one long, two long, three long, fo
 def _merge_pairs(folder: str):
     """Writes a bucket's pairs; returns its file, how many pairs of each count begin with each word, and how many end with it."""
     def run(rows: pa.Table) -> pa.Table:
+        give_back_memory()
         rows, bucket = rows.to_pylist(), rows["bucket"][0].as_py()
         numbers = lambda name: np.concatenate([np.frombuffer(r[name], np.uint64) for r in rows])
         first = np.repeat(numbers("first"), np.concatenate([from_planes(r["runs"]) for r in rows]))
@@ -293,6 +295,7 @@ def _ask(frequent: np.ndarray, buckets: int):
 
 def _answer(asked: pa.Table, files: pa.Table) -> pa.Table:
     """Looks up all questions of a bucket in its mapped files; zeros stand for what was never seen."""
+    give_back_memory()
     paths = files.to_pylist()[0] if len(files) else {}
     out = []
     for kind, (name, columns) in enumerate((("words", ("n", "spare", "low")), ("pairs", ("n",)))):
@@ -322,19 +325,21 @@ def _score(model_values: tuple, row_type: pa.DataType | None = None):
     frequent, buckets, tokens, words, discounts, unknown = model_values
 
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        give_back_memory()
         block = Block(blocks.select(_BLOCK_FIELDS).to_pylist()[0])
         pairs, index = np.unique(block.pairs, return_inverse=True)
-        values = []
-        for kind, (hashes, (order, _, _)) in enumerate(_questions(block, pairs, frequent, buckets)):
-            rows = sorted((r for r in answers.to_pylist() if r["kind"] == kind), key=lambda r: r["bucket"])
+        values, kinds, asked = [], answers["kind"].to_numpy(), answers["bucket"].to_numpy()
+        for kind, (hashes, (order, found, edges)) in enumerate(_questions(block, pairs, frequent, buckets)):
+            rows = {asked[i]: i for i in np.flatnonzero(kinds == kind).tolist()}
             for name in ("n", "spare", "low")[:1 if kind else 3]:
-                if name == "n":
-                    halves = [(from_planes(r[name][:len(r[name]) // 2]), from_planes(r[name][len(r[name]) // 2:])) for r in rows]
-                    found = np.concatenate([low + (high << 32) for low, high in halves])
-                else:
-                    found = np.concatenate([np.frombuffer(r[name], np.float32) for r in rows]).astype(np.float64)
-                placed = np.empty_like(found)
-                placed[order] = found
+                placed = np.empty(len(hashes), np.int64 if name == "n" else np.float64)
+                for bucket, start, end in zip(found.tolist(), edges, edges[1:]):
+                    packed = answers[name][rows[bucket]].as_buffer()  # read in place
+                    if name == "n":
+                        half = packed.size // 2
+                        placed[order[start:end]] = from_planes(packed[:half]) + (from_planes(packed[half:]) << 32)
+                    else:
+                        placed[order[start:end]] = np.frombuffer(packed, np.float32)
                 values.append(placed)
         n, spare, low, together = values
         low = np.where(n > 0, low, unknown)
@@ -361,6 +366,9 @@ def score(blocks: DataFrame, model: Model) -> DataFrame:
         lambda a, f: _answer(a, f), "block long, bucket int, kind int, n binary, spare binary, low binary"), "model_answers")
     row = blocks.schema["rows"].dataType.elementType.simpleString()
     values = (model.frequent, model.buckets, model.tokens, model.words, model.discounts, model.unknown)
+    # A stated number of parts keeps small ones from being merged: each row is a few MB.
+    parts = model.tokens // _TOKENS_PER_TASK + 1
+    blocks, answers = blocks.repartition(parts, "block"), answers.repartition(parts, "block")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _score(values), f"row {row}, n_tokens long, n_known long, base_score double, score double")
 
