@@ -45,6 +45,13 @@ def _vectors_to_arrow(mat: np.ndarray, present: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, values, mask=pa.array(~present))
 
 
+def _found_vectors(parts: list[np.ndarray], present: np.ndarray) -> pa.ListArray:
+    """The rows of ``parts`` one after another where ``present`` is true, NULL elsewhere."""
+    mat = np.concatenate(parts) if parts else np.zeros((0, 0), np.float32)
+    offsets = np.concatenate([[0], np.cumsum(present)]) * mat.shape[1]
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(mat.ravel()), mask=pa.array(~present))
+
+
 def _with_column(batch: pa.RecordBatch, drop: str, name: str, values: pa.Array) -> pa.RecordBatch:
     names = [c for c in batch.schema.names if c != drop]
     arrays = [batch.column(c) for c in names]
@@ -92,23 +99,23 @@ def _embed_with_model(df: DataFrame, text_col: str, out_col: str, encoder,
         for batch in batches:
             texts = batch.column(text_col).to_pylist()
             todo = [i for i, t in enumerate(texts) if t]
-            vectors: list[np.ndarray | None] = [None] * len(texts)
+            present, parts = np.zeros(len(texts), bool), []
             errors: list[str | None] = [None] * len(texts)
             try:
-                encoded = model.encode([texts[i] for i in todo]) if todo else []
-                for i, vec in zip(todo, encoded):
-                    vectors[i] = np.asarray(vec, dtype=np.float32)
+                if todo:
+                    parts = [np.asarray(model.encode([texts[i] for i in todo]), dtype=np.float32)]
+                    present[todo] = True
             except Exception:
                 if not error_col:
                     raise
                 for i in todo:
                     try:
-                        vectors[i] = np.asarray(model.encode([texts[i]])[0], dtype=np.float32)
+                        parts.append(np.asarray(model.encode([texts[i]]), dtype=np.float32))
+                        present[i] = True
                     except Exception as exc:
                         errors[i] = f"{type(exc).__name__}: {exc}"
             arrays = [batch.column(c) for c in names]
-            arrays.append(pa.array([None if v is None else v.tolist() for v in vectors],
-                                   type=pa.list_(pa.float32())))
+            arrays.append(_found_vectors(parts, present))
             out_names = names + [out_col]
             if error_col:
                 arrays.append(pa.array(errors, type=pa.string()))
