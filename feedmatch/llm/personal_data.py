@@ -6,11 +6,12 @@ for each kind then expands from the anchor to exact boundaries and validates wha
 it finds. Text without anchors is never looked at again.
 
 Kinds: ``email``, ``ip`` (four parts of at most 255), ``card`` (13 to 19 digits,
-Luhn), ``phone`` (international, 9 to 15 digits), ``account`` (an IBAN after its cue,
-with valid check digits) and ``login`` (user and password in a URL, or the value
+Luhn), ``phone`` (international, 9 to 15 digits), ``account`` (an IBAN with valid check
+digits, in the same line as its cue and after it) and ``login`` (user and password in a URL, or the value
 after ``password=``). Within a kind, spans are leftmost and don't overlap.
 
-Defined cases: a NULL or empty text has no spans; repeated rows are all searched;
+Defined cases: a NULL or empty text has no spans; very long texts are searched whole, in
+time that grows with their length; repeated rows are all searched;
 an empty table gives an empty result; extra columns don't matter.
 """
 
@@ -37,7 +38,9 @@ _DIGIT_RUN = re.compile(r"[0-9]+")
 _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_ACCOUNT = re.compile(r"[\s:]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+_SEPARATOR = re.compile(r"[\s:]{0,3}")
+#: Numbers at the start of a word or right after their cue; they may overlap, as only the check digits tell which is one.
+_ACCOUNT = re.compile(r"(?:(?<![A-Za-z0-9])|(?<=IBAN)|(?<=iban)|(?<=Iban))(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
 _USER = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+(?=@)")
 _VALUE = re.compile(r"[^\s&;,\"']+")
 
@@ -99,8 +102,11 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             if m := _PHONE.match(text, start):
                 take("phone", *m.span(), 9 <= sum(c in _DIGITS for c in m[0]) <= 15)
         elif kind == "account":
-            if (m := _ACCOUNT.match(text, after)) and (end := _account_end(m[1])):
-                take("account", m.start(1), m.start(1) + end)
+            first = _SEPARATOR.match(text, after).end()
+            line_end = text.find("\n", first) % (len(text) + 1)  # the end of the text if there is no other line
+            found = ((m.start(1), _account_end(m[1])) for m in _ACCOUNT.finditer(text, first, line_end))
+            at, size = next((f for f in found if f[1]), (line_end, 0))
+            take("account", at, at + size, size > 0)  # without a number, the rest of the line is done with
         elif m := (_USER if length == 3 else _VALUE).match(text, after):
             take("login", *m.span())
     return [span for kind in KINDS for span in spans[kind]]
