@@ -115,3 +115,18 @@ def test_running_pipeline(spark, scratch):
     assert found == {(10, None, 3)}
     alerts = spark.read.parquet(pipeline.layout.table("feed_alerts")).where("metric = 'events_per_second'")
     assert sorted((r.window_start.hour, r.value) for r in alerts.collect()) == [(10, 2 / 3600), (11, 0.0), (12, 1 / 3600)]
+
+
+def test_packed_vectors_score_like_whole_ones():
+    import pandas as pd
+    import pyarrow as pa
+
+    from feedmatch.streaming.udfs import cosine_batch, pack, packed_cosine_batch
+
+    nan, inf = float("nan"), float("inf")
+    vectors = [None, [], [0.0, 0.0, 0.0], [1.0, 0.0, -2.0], [0.5, 3.0, 0.0], [nan, 0.0, 1.0], [inf, 0.0, 0.0], [1.0, 2.0]]
+    a, b = (pd.Series(side) for side in zip(*[(x, y) for x in vectors for y in vectors]))
+    packed = lambda side: pd.Series(pack(pa.array(list(side), pa.list_(pa.float32()))).to_pylist(), dtype=object)
+    pd.testing.assert_series_equal(packed_cosine_batch(packed(a), packed(b)), cosine_batch(a, b))
+    assert packed(pd.Series([[0.0] * 383 + [1.0]]))[0] == pack(pa.array([[0.0] * 383 + [1.0]], pa.list_(pa.float32())))[0].as_py()
+    assert len(packed(pd.Series([[0.0] * 383 + [1.0]]))[0]) == 16
