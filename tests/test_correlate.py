@@ -156,3 +156,15 @@ def test_flagship_matches_brute_force(spark, data_root, scale):
     got = Counter((r.EventID, r.title, r.user, round(r.cosine_sim, 9))
                   for r in correlation.semantic_correlate(spark, folder).collect())
     assert got == brute_force(folder)
+
+
+def test_a_tile_is_scored_on_packed_vectors():
+    import pyarrow as pa
+
+    from feedmatch.operators.correlate import score_tile
+    from feedmatch.streaming.udfs import pack
+
+    side = lambda *vectors: pack(pa.array(vectors, pa.list_(pa.float32())))
+    left = side(None, [0.0, 3.0, 4.0], [1.0, 0.0], [float("nan"), 1.0, 0.0], [0.0, 0.0, 0.0])
+    li, ri, cos = score_tile(left, side([0.0, 1.0, 0.0], [2.0, 0.0], None), 0.05)
+    assert sorted(zip(li.tolist(), ri.tolist(), cos.round(9).tolist())) == [(1, 0, 0.6), (2, 1, 1.0)]
