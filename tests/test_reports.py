@@ -124,3 +124,15 @@ def test_dashboard(spark, folder, pairs):
         assert tuple(r)[6:9] == (len(found), known(found, "title"), known(found, "user"))
         assert r.mean_similarity == (pytest.approx(np.mean([p.cosine_sim for p in found])) if found else None)
         assert r.match_rate == (pytest.approx(r.matched_events / r.news_events) if r.news_events else None)
+
+
+def test_stories_need_no_gold_table_of_their_own(spark, data_root):
+    import os
+
+    from feedmatch.plans import reports
+    from feedmatch.session import shared_root
+
+    gold = shared_root(spark).removeprefix("file:") + "/correlated_events"
+    tables = lambda: set(os.listdir(gold)) if os.path.isdir(gold) else set()
+    before = tables()
+    assert reports.story_clusters(spark, f"{data_root}/sf0.001").count() and tables() == before
