@@ -9,87 +9,72 @@ threshold. Results are a subset of the exact correlation; recall depends on
 ``bands`` and ``bits`` and falls for thresholds near zero, where similar and
 unrelated pairs are hard to tell apart by angle.
 
-Signatures are computed on Arrow batches in Python (one matrix product per
-batch); the candidate join is skew-safe in the same way as the exact join,
-with the (hour, band, signature) triple as the key.
+Rows meet in the tiles of the exact correlation, and each tile sorts its own
+rows into buckets by signature. Candidates therefore never leave their task:
+at low thresholds they are a large share of all pairs, far more than the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from feedmatch.config import BUCKET_UNIT, EMBEDDING_DIM, SIMILARITY_THRESHOLD
-from feedmatch.functions.vectors import passes_threshold
-from feedmatch.operators.correlate import (
-    BUCKET, EDIT_SIDE, NEWS_SIDE, RIGHT, _bucketed, _place, collapse_copies, expand_copies, gold_project,
-)
-from feedmatch.schemas import EDIT_GOLD_COLUMNS, GOLD, NEWS_GOLD_COLUMNS
-from feedmatch.session import materialize, ship_code
-from feedmatch.streaming.udfs import cosine_udf
+from feedmatch.config import BUCKET_UNIT, EMBEDDING_DIM, PAIRS_PER_TILE, ROWS_PER_TILE_SIDE, SIMILARITY_THRESHOLD
+from feedmatch.operators.correlate import expand_copies, gold_project, scored_pairs, similar_rows
+from feedmatch.schemas import GOLD
+from feedmatch.streaming.udfs import dense_vectors
 
 
+@lru_cache(maxsize=4)
 def hyperplanes(dim: int, bands: int, bits: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((dim, bands * bits))
 
 
-def with_signatures(df: DataFrame, vec_col: str, bands: int, bits: int, seed: int,
-                    dim: int = EMBEDDING_DIM) -> DataFrame:
-    """Append ``_sig``: one signature per band (NULL for NULL or zero vectors)."""
-    ship_code(df.sparkSession)
-    out_schema = T.StructType(df.schema.fields + [T.StructField("_sig", T.ArrayType(T.LongType()))])
-    weights = 1 << np.arange(bits, dtype=np.int64)
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = hyperplanes(dim, bands, bits, seed)
-        for batch in batches:
-            vecs = batch.column(vec_col).to_pylist()
-            sigs = [None] * len(vecs)
-            idx = [i for i, v in enumerate(vecs) if v is not None and len(v) == dim and any(v)]
-            if idx:
-                x = np.array([vecs[i] for i in idx], dtype=np.float64)
-                bits_on = (x @ planes > 0).reshape(len(idx), bands, bits)
-                codes = (bits_on * weights).sum(axis=2)
-                for j, i in enumerate(idx):
-                    sigs[i] = [int(b * (1 << bits) + c) for b, c in enumerate(codes[j])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in batch.schema.names] + [pa.array(sigs, type=pa.list_(pa.int64()))],
-                names=batch.schema.names + ["_sig"])
-
-    return df.mapInArrow(sign, out_schema)
+def signatures(vectors: np.ndarray, bands: int, bits: int, seed: int) -> np.ndarray:
+    """One signature per row and band."""
+    with np.errstate(invalid="ignore"):
+        bits_on = (vectors @ hyperplanes(vectors.shape[1], bands, bits, seed) > 0).reshape(len(vectors), bands, bits)
+    return (bits_on * (1 << np.arange(bits, dtype=np.int64))).sum(axis=2)
+
+
+def _buckets(codes: np.ndarray) -> dict[int, np.ndarray]:
+    """The rows of each signature."""
+    order = np.argsort(codes, kind="stable")
+    found, first = np.unique(codes[order], return_index=True)
+    return dict(zip(found.tolist(), np.split(order, first[1:])))
+
+
+def score_candidates(left: pa.Array, right: pa.Array, threshold: float, bands: int, bits: int, seed: int,
+                     dim: int = EMBEDDING_DIM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``score_tile`` for the pairs that share a signature. NULL and zero vectors have none."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    sides = [dense_vectors(side).get(dim) for side in (left, right)]
+    if None not in sides:
+        (li, a), (ri, b) = ((rows[m.any(axis=1)], m[m.any(axis=1)]) for rows, m in sides)
+        ls, rs = signatures(a, bands, bits, seed), signatures(b, bands, bits, seed)
+        for band in range(bands):
+            others = _buckets(rs[:, band])
+            for code, x in _buckets(ls[:, band]).items():
+                if code not in others:
+                    continue
+                y = others[code]
+                i, j, cos = similar_rows(a[x], b[y], threshold)
+                i, j = x[i], y[j]
+                new = ~(ls[i, :band] == rs[j, :band]).any(axis=1)  # not found in an earlier band
+                found.append((li[i[new]], ri[j[new]], cos[new]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def approx_correlate(news_silver: DataFrame, edit_silver: DataFrame, threshold: float = SIMILARITY_THRESHOLD,
                      unit: str = BUCKET_UNIT, bands: int = 24, bits: int = 5, seed: int = 7,
-                     pairs_per_tile: int = 500_000, rows_per_side: int = 4096,
+                     pairs_per_tile: int = PAIRS_PER_TILE, rows_per_side: int = ROWS_PER_TILE_SIDE,
                      sides: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Same-hour pairs above ``threshold`` among LSH candidates (gold columns).
     ``sides`` reuses collapsed, embedded join sides (``prepared_sides*``)."""
-    if sides is None:
-        lk = collapse_copies(_bucketed(news_silver.select(*NEWS_SIDE), "event_time", unit), NEWS_SIDE + [BUCKET])
-        rk = collapse_copies(_bucketed(edit_silver.select(*EDIT_SIDE), "event_time", unit), EDIT_SIDE + [BUCKET])
-    else:
-        lk, rk = sides
-    lk = lk.withColumn("_id", F.xxhash64(*[F.col(c) for c in NEWS_GOLD_COLUMNS + ["event_time", "_chunk"]]))
-    rk = rk.withColumn("_id", F.xxhash64(*[F.col(c) for c in EDIT_GOLD_COLUMNS + ["event_time", "_chunk"]]))
-    lk = materialize(with_signatures(lk, "embedding", bands, bits, seed), "approx_news_side")
-    rk = materialize(with_signatures(rk, "embedding", bands, bits, seed), "approx_edit_side")
-    key = F.concat_ws("|", F.col(BUCKET).cast("string"), F.col("_code").cast("string"))
-    lb = lk.select("_id", "_chunk", BUCKET, F.explode("_sig").alias("_code")).withColumn("_key", key)
-    rb = rk.select("_id", "_chunk", BUCKET, F.explode("_sig").alias("_code")).withColumn("_key", key)
-    lt, rt = _place(lb, rb, ["_id"], ["_id"], pairs_per_tile, rows_per_side, key="_key")
-    candidates = (lt.select("_key", "_g", "_h", F.col("_id").alias("_lid"))
-                  .join(rt.select("_key", "_g", "_h", F.col("_id").alias("_rid")), ["_key", "_g", "_h"])
-                  .select("_lid", "_rid").distinct())
-    left = lk.select(F.col("_id").alias("_lid"), *NEWS_SIDE, BUCKET, F.col("_copies").alias("_lc"))
-    right = rk.select(F.col("_id").alias("_rid"), *[F.col(c).alias(RIGHT + c) for c in EDIT_SIDE],
-                      F.col(BUCKET).alias("_rb"), F.col("_copies").alias("_rc"))
-    pairs = candidates.join(left, "_lid").join(right, "_rid").where(F.col(BUCKET) == F.col("_rb"))
-    scored = pairs.withColumn("cosine_sim", cosine_udf(F.col("embedding"), F.col(RIGHT + "embedding")))
-    scored = scored.where(passes_threshold(F.col("cosine_sim"), threshold))
+    score = partial(score_candidates, bands=bands, bits=bits, seed=seed)
+    scored = scored_pairs(news_silver, edit_silver, threshold, unit, "matrix", pairs_per_tile, rows_per_side,
+                          sides=sides, score=score)
     return gold_project(expand_copies(scored)).select(*GOLD.fieldNames())
