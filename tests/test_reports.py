@@ -136,3 +136,28 @@ def test_stories_need_no_gold_table_of_their_own(spark, data_root):
     tables = lambda: set(os.listdir(gold)) if os.path.isdir(gold) else set()
     before = tables()
     assert reports.story_clusters(spark, f"{data_root}/sf0.001").count() and tables() == before
+
+
+def test_a_tile_gives_only_pages_that_may_be_recommended():
+    import pyarrow as pa
+
+    from feedmatch.operators.reports import best_pages
+
+    rng = np.random.default_rng(11)
+    titles = [None, "é", "z", "Z", "\U0001f600", "￮"] + [f"p{i}" for i in range(30)] + ["z", "p1"]
+    li, ri = (x.ravel() for x in np.meshgrid(np.arange(20), np.arange(len(titles)), indexing="ij"))
+    cos = rng.integers(1, 6, len(li)) / 10  # many equal scores
+    cos[5] = 0.1234565  # between two six-decimal numbers
+    chosen = best_pages(None, pa.table({"r_title": titles}), li, ri, cos, k=3)
+
+    def best(pairs):
+        pages = {}
+        for p in pairs:
+            if titles[ri[p]] is not None:
+                key = (li[p], titles[ri[p]])
+                pages[key] = max(pages.get(key, 0), cos[p])
+        order = lambda e: sorted((-s, t.encode()) for (event, t), s in pages.items() if event == e)[:3]
+        return [order(e) for e in range(20)]
+
+    assert best(chosen) == best(range(len(li)))
+    assert 5 in chosen and len(chosen) == 20 * 3 + 1
