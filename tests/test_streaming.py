@@ -130,3 +130,18 @@ def test_packed_vectors_score_like_whole_ones():
     pd.testing.assert_series_equal(packed_cosine_batch(packed(a), packed(b)), cosine_batch(a, b))
     assert packed(pd.Series([[0.0] * 383 + [1.0]]))[0] == pack(pa.array([[0.0] * 383 + [1.0]], pa.list_(pa.float32())))[0].as_py()
     assert len(packed(pd.Series([[0.0] * 383 + [1.0]]))[0]) == 16
+
+
+def test_state_is_spread_over_a_bounded_number_of_tasks(spark, scratch):
+    rows = [[("a", datetime(2024, 7, 14)), ("b", datetime(2024, 7, 14, 1))]]
+    schema = "id string, event_time timestamp"
+    source = L.read_table_stream(spark, write_batches(spark, f"{scratch}/in", rows, schema), schema)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        query = L.sink(source.dropDuplicates(["id"]), L.Layout(f"{scratch}/out"), "ids")
+        L.await_all([query])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 24
