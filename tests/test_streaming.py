@@ -145,3 +145,18 @@ def test_state_is_spread_over_a_bounded_number_of_tasks(spark, scratch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
     assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 24
+
+
+def test_files_of_a_batch_are_looked_up_by_few_tasks(spark, scratch):
+    files = 100
+    os.makedirs(f"{scratch}/landing")
+    for i in range(files):
+        with open(f"{scratch}/landing/{i:03d}.export.CSV", "w") as out:
+            out.write("made up for the test, no real export line\n")
+    layout = L.Layout(f"{scratch}/out")
+    queries = L.drain_in_order([lambda: L.start_news_bronze(spark, layout, f"{scratch}/landing")])
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for q in queries for j in tracker.getJobIdsForGroup(str(q.runId))]
+    tasks = [tracker.getStageInfo(s).numTasks for job in jobs for s in job.stageIds]
+    assert tasks and max(tasks) < files
+    assert spark.read.parquet(layout.table("news_quarantine")).count() == files
