@@ -73,7 +73,10 @@ def test_processing_clock_pairs_everything_processed_together(spark, folder):
     na, nb = np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1)
     denom = na[:, None] * nb[None, :]
     cos = np.where(denom == 0, 0.0, (a @ b.T) / np.where(denom == 0, 1, denom))
-    assert correlation.correlate_processing_clock(spark, folder).count() == int((cos > 0.05).sum())
+    rows = correlation.correlate_processing_clock(spark, folder).collect()
+    assert len({r.event_time for r in rows}) == 1
+    for feed, axis in (("news", 1), ("edit", 0)):
+        assert sorted(r.links for r in rows if r.feed == feed) == sorted((cos > 0.05).sum(axis=axis).tolist())
 
 
 def test_append_keeps_existing_rows(spark, folder):
